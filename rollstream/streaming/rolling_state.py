@@ -1,0 +1,218 @@
+"""Per-record running aggregates on a stream, kept in Spark's state store.
+
+A stream cannot use analytic windows, so each key's running values live in
+``applyInPandasWithState`` state: one small row per key (counts, sums,
+extremes and the best rows' carried fields), never the key's history.
+Within a micro-batch a key's rows are sorted by ``order`` and processed with
+vectorised cumulative operations; across micro-batches, arrival order wins.
+The rows a key receives in one call are bounded by the micro-batch size
+(``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``).
+
+The aggregate specs and output columns are the same as
+``rollstream.operators.aggregates.rolling``, so the stream and batch forms
+can be compared row for row.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections import namedtuple
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    FloatType,
+    LongType,
+    StructField,
+    StructType,
+)
+
+from pyspark import cloudpickle
+
+from rollstream.operators.aggregates import Agg
+
+# The state function is shipped by value, so executors need only pandas and
+# numpy, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_Spec = namedtuple("_Spec", "kind alias value carry")
+
+
+def _sum_type(t: DataType) -> DataType:
+    return DoubleType() if isinstance(t, (DoubleType, FloatType)) else LongType()
+
+
+def _schemas(schema: StructType, order: Sequence[str], aggs: Sequence[Agg]):
+    types = {f.name: f.dataType for f in schema.fields}
+    out = list(schema.fields)
+    state = []
+    for i, a in enumerate(aggs):
+        if a.kind == "count":
+            out.append(StructField(a.alias, LongType()))
+            state.append(StructField(f"s{i}", LongType()))
+        elif a.kind == "sum":
+            out.append(StructField(a.alias, _sum_type(types[a.value])))
+            state.append(StructField(f"s{i}", _sum_type(types[a.value])))
+        elif a.kind in ("min", "max"):
+            out.append(StructField(a.alias, types[a.value]))
+            state.append(StructField(f"s{i}", types[a.value]))
+        else:
+            for c in a.carry:
+                out.append(StructField(f"{a.alias}_{c}", types[c]))
+            if a.kind != "first":
+                state.append(StructField(f"s{i}_v", types[a.value]))
+            for j, c in enumerate(a.carry):
+                state.append(StructField(f"s{i}_c{j}", types[c]))
+    return StructType(out), StructType(state)
+
+
+def _nullable(values) -> pd.Series:
+    s = pd.Series(values)
+    if s.dtype.kind in "iub":
+        return s.astype("Int64")
+    if s.dtype.kind == "f":
+        return s.astype("Float64")
+    if s.dtype == object:
+        try:
+            return s.astype("Int64")
+        except (TypeError, ValueError):
+            return s.astype("Float64")
+    return s
+
+
+def _extreme_positions(vals: pd.Series, prior_value, has_prior: bool, smallest: bool) -> np.ndarray:
+    """Index of each row's running best row (earliest on ties); -1 means the prior.
+
+    The best row changes only where the running extreme changes value, and the
+    first row reaching a new extreme is the earliest row holding it.
+    """
+    n = len(vals)
+    running = (vals.cummin() if smallest else vals.cummax()).ffill()
+    if has_prior:
+        better = (running < prior_value) if smallest else (running > prior_value)
+        running = running.where(better.fillna(False), prior_value)
+    prev = running.shift(1)
+    if has_prior and n:
+        prev.iloc[0] = prior_value
+    change = (running.notna() & (prev.isna() | (running != prev))).fillna(False)
+    idx = np.where(change.to_numpy(dtype=bool), np.arange(n), -1)
+    return np.maximum.accumulate(idx) if n else idx
+
+
+def _make_func(columns, order, aggs, out_schema, state_schema):
+    out_names = [f.name for f in out_schema.fields]
+    n_state = len(state_schema.fields)
+
+    def func(key, pdfs, state):
+        frames = [p for p in pdfs if len(p)]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        pdf = pdf.sort_values(list(order), kind="stable").reset_index(drop=True)
+        n = len(pdf)
+        prior = state.get if state.exists else None
+        new_state: list = []
+        si = 0
+        for a in aggs:
+            if a.kind == "count":
+                before = prior[si] if prior else 0
+                vals = np.arange(1, n + 1, dtype=np.int64) + int(before)
+                pdf[a.alias] = vals
+                new_state.append(int(vals[-1]))
+                si += 1
+            elif a.kind == "sum":
+                before = prior[si] if prior else None
+                v = _nullable(pdf[a.value])
+                seen = v.notna().cumsum() > 0
+                run = v.fillna(0).cumsum()
+                if before is not None:
+                    run = run + before
+                    seen = seen | True
+                run = run.where(seen, None)
+                pdf[a.alias] = run
+                last = run.iloc[-1]
+                new_state.append(None if pd.isna(last) else last.item() if hasattr(last, "item") else last)
+                si += 1
+            elif a.kind in ("min", "max"):
+                before = prior[si] if prior else None
+                v = _nullable(pdf[a.value])
+                run = (v.cummin() if a.kind == "min" else v.cummax()).ffill()
+                if before is not None:
+                    if a.kind == "min":
+                        run = run.where((run < before).fillna(False), before)
+                    else:
+                        run = run.where((run > before).fillna(False), before)
+                pdf[a.alias] = run
+                last = run.iloc[-1]
+                new_state.append(None if pd.isna(last) else last.item() if hasattr(last, "item") else last)
+                si += 1
+            elif a.kind == "first":
+                width = len(a.carry)
+                if prior:
+                    chosen = list(prior[si:si + width])
+                else:
+                    chosen = [pdf[c].iloc[0] for c in a.carry]
+                    chosen = [x.item() if hasattr(x, "item") else x for x in chosen]
+                for c, x in zip(a.carry, chosen):
+                    pdf[f"{a.alias}_{c}"] = pd.Series([x] * n, dtype=object)
+                new_state.extend(chosen)
+                si += width
+            else:
+                width = len(a.carry)
+                has_prior = bool(prior) and prior[si] is not None
+                prior_v = prior[si] if prior else None
+                prior_c = list(prior[si + 1:si + 1 + width]) if prior else [None] * width
+                v = _nullable(pdf[a.value])
+                pos = _extreme_positions(v, prior_v, has_prior, a.kind == "min_by")
+                for j, c in enumerate(a.carry):
+                    col = pdf[c].astype(object).to_numpy()
+                    picked = np.empty(n, dtype=object)
+                    from_rows = pos >= 0
+                    picked[from_rows] = col[pos[from_rows]]
+                    picked[~from_rows] = prior_c[j] if has_prior else None
+                    pdf[f"{a.alias}_{c}"] = pd.Series(picked, dtype=object)
+                last_pos = pos[-1]
+                if last_pos >= 0:
+                    lv = v.iloc[last_pos]
+                    new_state.append(None if pd.isna(lv) else lv.item() if hasattr(lv, "item") else lv)
+                    for c in a.carry:
+                        x = pdf[c].iloc[last_pos]
+                        new_state.append(x.item() if hasattr(x, "item") else x)
+                else:
+                    new_state.append(prior_v if has_prior else None)
+                    new_state.extend(prior_c if has_prior else [None] * width)
+                si += 1 + width
+        if len(new_state) != n_state:
+            raise AssertionError("state layout mismatch")
+        state.update(tuple(new_state))
+        yield pdf[out_names]
+
+    return func
+
+
+def rolling_stream(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    aggs: Sequence[Agg],
+) -> DataFrame:
+    """Streaming counterpart of ``rolling``: one output row per input row.
+
+    Use append output mode.  State per key never expires; with many keys,
+    configure the RocksDB state store provider.
+    """
+    out_schema, state_schema = _schemas(df.schema, order, aggs)
+    specs = [_Spec(a.kind, a.alias, a.value, tuple(a.carry)) for a in aggs]
+    func = _make_func(df.columns, list(order), specs, out_schema, state_schema)
+    return df.groupBy(*keys).applyInPandasWithState(
+        func,
+        outputStructType=out_schema,
+        stateStructType=state_schema,
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
