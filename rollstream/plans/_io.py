@@ -27,19 +27,22 @@ def run_to_changelog(
     purpose: str,
     output_mode: str = "append",
     timeout_s: float = 3600.0,
+    transform=None,
+    schema: StructType | None = None,
 ) -> tuple[DataFrame, str]:
     """Run ``stream`` over everything available into a fresh changelog.
 
-    Returns the changelog as a batch DataFrame (with ``batch_id``) and the
-    folder holding the changelog and checkpoint.
+    ``transform`` reshapes each micro-batch before it is written; ``schema``
+    is then the written schema.  Returns the changelog as a batch DataFrame
+    (with ``batch_id``) and the folder holding the changelog and checkpoint.
     """
     root = scratch_dir(spark, purpose)
     log = f"{root}/changelog"
     query = publish_changelog(
-        stream, log, f"{root}/checkpoint", output_mode=output_mode, query_name=None
+        stream, log, f"{root}/checkpoint", output_mode=output_mode, transform=transform
     )
     run_until_caught_up(query, timeout_s)
-    schema = StructType(list(stream.schema.fields))
+    schema = schema or StructType(list(stream.schema.fields))
     _ensure_dir(log)
     return read_changelog(spark, log, schema), root
 
