@@ -23,7 +23,7 @@ from rollstream.operators.filters import filter_prefix
 from rollstream.plans._io import load, load_stream, run_to_changelog
 from rollstream.sources.tables import NAME_LINES, read_table, stream_table
 from rollstream.streaming.changelog import latest_per_key, publish_changelog
-from rollstream.streaming.rolling_state import rolling_stream
+from rollstream.streaming.rolling_state import rolling_count_stream
 
 PREFIX = "N"
 
@@ -89,7 +89,7 @@ def write_name_count(
 
 def _running_stream(stream: DataFrame, prefix: str) -> DataFrame:
     kept = filter_prefix(stream.select("line_id", "line"), "line", prefix)
-    out = rolling_stream(kept, ["line"], ["line_id"], [agg.count("count")])
+    out = rolling_count_stream(kept, "line", ["line_id"], "count")
     return out.select("line_id", F.col("line").alias("name"), "count")
 
 

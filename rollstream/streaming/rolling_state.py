@@ -22,8 +22,10 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (
+    ArrayType,
     DataType,
     DoubleType,
     FloatType,
@@ -216,3 +218,60 @@ def rolling_stream(
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
+
+
+def _make_count_func(key: str, order: list[str], alias: str, out_names: list[str]):
+    def func(bucket, pdfs, state):
+        frames = [p for p in pdfs if len(p)]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        pdf = pdf.sort_values(order, kind="stable").reset_index(drop=True)
+        prior: dict = {}
+        if state.exists:
+            names, counts = state.get
+            prior = dict(zip(names, counts))
+        keys = pdf[key].astype(object).where(pdf[key].notna(), None)
+        local = pdf.groupby(pdf[key], sort=False, dropna=False).cumcount().to_numpy(dtype=np.int64) + 1
+        base = np.fromiter((prior.get(k, 0) for k in keys), dtype=np.int64, count=len(keys))
+        pdf[alias] = base + local
+        last = pd.DataFrame({"k": keys, "n": pdf[alias]}).drop_duplicates("k", keep="last")
+        for k, n in zip(last["k"], last["n"]):
+            prior[k] = int(n)
+        state.update((list(prior.keys()), list(prior.values())))
+        yield pdf[out_names]
+
+    return func
+
+
+def rolling_count_stream(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    alias: str = "count",
+    buckets: int = 1024,
+) -> DataFrame:
+    """Per-record running count of ``key`` on a stream, for many distinct keys.
+
+    State is kept per hash bucket of the key (a list of keys and their
+    counts), so each micro-batch makes one Python call per bucket rather
+    than one per key; inside a call the counts are vectorised.  A key always
+    hashes to the same bucket, so its count continues across micro-batches
+    and restarts.  Null keys form one group.
+    """
+    out_schema = StructType(list(df.schema.fields) + [StructField(alias, LongType())])
+    key_type = df.schema[key].dataType
+    state_schema = StructType([
+        StructField("keys", ArrayType(key_type)),
+        StructField("counts", ArrayType(LongType())),
+    ])
+    func = _make_count_func(key, list(order), alias, [f.name for f in out_schema.fields])
+    bucketed = df.withColumn("__bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
+    out = bucketed.groupBy("__bucket").applyInPandasWithState(
+        func,
+        outputStructType=out_schema,
+        stateStructType=state_schema,
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+    return out

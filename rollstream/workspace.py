@@ -26,11 +26,20 @@ def _configured_dir(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or None
 
 
+def _plain(path: str) -> str:
+    """A local ``file:`` URI as a plain path; other URIs unchanged."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return path
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, creating a local one if allowed."""
     found = _configured_dir(spark)
     if found:
-        return found.rstrip("/")
+        return _plain(found.rstrip("/"))
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError(
@@ -39,7 +48,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         )
     path = tempfile.mkdtemp(prefix="rollstream-")
     spark.sparkContext.setCheckpointDir(path)
-    return _configured_dir(spark).rstrip("/")
+    return _plain(_configured_dir(spark).rstrip("/"))
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
