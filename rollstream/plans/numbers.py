@@ -99,7 +99,7 @@ def write_odd_even(
     """The batch job: ``output=main|even|odd`` text folders from one read."""
     good, bad = parse_integers(read_table(spark, input_path, NUMBER_LINES))
     lines = output_lines(odd_even(good))
-    lines.repartition("output").sortWithinPartitions("output", "seq").select(
+    lines.sortWithinPartitions("output", "seq").select(
         "output", F.col("line").alias("value")
     ).write.mode("errorifexists").partitionBy("output").text(output_path)
     if quarantine_path:

@@ -234,7 +234,9 @@ def stats_lines(stats: DataFrame) -> DataFrame:
 
 
 def _write_outputs(stacked: DataFrame, output_path: str, mode: str = "errorifexists") -> None:
-    stacked.repartition("output").sortWithinPartitions("output", "seq").select(
+    """One partitioned write: every task writes its rows of each output, in
+    ``seq`` order, so no output is funnelled through a single task."""
+    stacked.sortWithinPartitions("output", "seq").select(
         "output", F.col("line").alias("value")
     ).write.mode(mode).partitionBy("output").text(output_path)
 
@@ -246,9 +248,7 @@ def write_monthly_profit_stats(
     ``output_path/output=<name>``, bad lines to ``quarantine_path``."""
     lines = read_table(spark, input_path, PROFIT_LINES)
     good, bad = parse_sales(lines)
-    stats_lines(monthly_stats(good, with_rows=True)).select("seq", "output", "line").transform(
-        lambda d: _write_outputs(d, output_path)
-    )
+    _write_outputs(stats_lines(monthly_stats(good, with_rows=True)), output_path)
     if quarantine_path:
         bad.write.mode("errorifexists").parquet(quarantine_path)
 
