@@ -17,7 +17,9 @@ split in two:
 
 Each task then holds at most one bucket of one key, and the per-key step
 handles one row per bucket.  Both windows share the exchange of step 1, and
-the join reuses its partitioning, so the rows are shuffled once.
+the join reuses its partitioning, so the rows are shuffled once.  For that
+reuse, pass only the columns the output needs: both branches must read the
+same columns.
 """
 
 from __future__ import annotations
@@ -27,6 +29,14 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    NumericType,
+    StringType,
+    TimestampType,
+)
 
 KINDS = ("count", "sum", "min", "max", "min_by", "max_by", "first")
 
@@ -174,9 +184,26 @@ def rolling(
             raise ValueError("give bucket expressions for a multi-column order")
         bucket = [F.floor(F.col(order[0]) / F.lit(bucket_width))]
     bnames = [f"__bucket{i}" for i in range(len(bucket))]
-    base = df.select("*", *[b.cast("bigint").alias(n) for b, n in zip(bucket, bnames)])
+    # Keys are encoded as (value with a default, is-null flag) so that plain
+    # equality joins them back, nulls included, on exactly the columns the
+    # bucket window is partitioned by: the join then reuses that partitioning
+    # and both branches read the same shuffled rows.
+    types = {f.name: f.dataType for f in df.schema.fields}
+    kv = [f"__kv{i}" for i in range(len(keys))]
+    kn = [f"__kn{i}" for i in range(len(keys))]
+    encoded = [F.coalesce(F.col(k), _default(types[k])).alias(v) for k, v in zip(keys, kv)]
+    flags = [F.col(k).isNull().alias(n) for k, n in zip(keys, kn)]
+    rest = [c for c in df.columns if c not in keys]
+    base = df.select(
+        *rest,
+        *encoded,
+        *flags,
+        # Declared non-null so no inferred null filter makes the branches differ.
+        *[F.coalesce(b.cast("bigint"), F.lit(0).cast("bigint")).alias(n) for b, n in zip(bucket, bnames)],
+    )
+    enc_keys = kv + kn
+    part = enc_keys + bnames
 
-    part = keys + bnames
     w_run = Window.partitionBy(*part).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -192,13 +219,11 @@ def rolling(
     )
 
     # One row per (key, bucket): the bucket's last row carries its totals.
-    totals = local.filter(F.col("__pos") == F.col("__size")).select(
-        *part, *local_names
-    )
-    w_before = Window.partitionBy(*keys).orderBy(*bnames).rowsBetween(
+    totals = local.filter(F.col("__pos") == F.col("__size")).select(*part, *local_names)
+    w_before = Window.partitionBy(*enc_keys).orderBy(*bnames).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    w_key = Window.partitionBy(*keys).orderBy(*bnames).rowsBetween(
+    w_key = Window.partitionBy(*enc_keys).orderBy(*bnames).rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing
     )
     before_names = [f"__before{i}" for i in range(len(aggs))]
@@ -206,23 +231,42 @@ def rolling(
     for a, ln, bn in zip(aggs, local_names, before_names):
         w = w_key if a.kind == "first" else w_before
         prefix_cols.append(_prefix(a, F.col(ln), w).alias(bn))
-    prefix = totals.select(*[F.col(p).alias(f"__k_{p}") for p in part], *prefix_cols)
+    prefix = totals.select(*[F.col(p).alias(f"__p_{p}") for p in part], *prefix_cols)
 
     cond = None
     for p in part:
-        c = F.col(p).eqNullSafe(F.col(f"__k_{p}"))
+        c = F.col(p) == F.col(f"__p_{p}")
         cond = c if cond is None else cond & c
     joined = local.join(prefix, cond, "inner")
 
-    out_cols = [F.col(c) for c in df.columns]
-    for a, ln, bn in zip(aggs, local_names, before_names):
-        if a.kind == "first":
-            out_cols.extend(_finish(a, F.col(bn)))
+    out_cols = []
+    for c in df.columns:
+        if c in keys:
+            i = keys.index(c)
+            out_cols.append(
+                F.when(F.col(kn[i]), F.lit(None).cast(types[c])).otherwise(F.col(kv[i])).alias(c)
+            )
         else:
-            out_cols.extend(_finish(a, _combine(a, F.col(bn), F.col(ln))))
+            out_cols.append(F.col(c))
+    for a, ln, bn in zip(aggs, local_names, before_names):
+        # Every local value is used (``first`` included, where the key-wide
+        # value already wins), so both branches compute the same window input.
+        out_cols.extend(_finish(a, _combine(a, F.col(bn), F.col(ln))))
     return joined.select(*out_cols)
 
 
+def _default(t: DataType) -> Column:
+    if isinstance(t, StringType):
+        return F.lit("")
+    if isinstance(t, BooleanType):
+        return F.lit(False)
+    if isinstance(t, NumericType):
+        return F.lit(0).cast(t)
+    if isinstance(t, (DateType, TimestampType)):
+        return F.lit(0).cast("timestamp").cast(t)
+    raise ValueError(f"unsupported key type {t.simpleString()}")
+
+
 def totals(df: DataFrame, keys: Sequence[str], aggs: Sequence[Agg]) -> DataFrame:
     """Final aggregate per key, with map-side partial aggregation."""
     exprs = []

@@ -21,10 +21,11 @@ def tag_id_value(lines: DataFrame, text: str = "line") -> DataFrame:
     Adds ``id INT``, ``value STRING`` and ``reason``.  Fields past the second
     are ignored and never split.
     """
-    parts = fields(F.col(text), ",", 3)
+    split = lines.select("*", fields(F.col(text), ",", 3).alias("__fields"))
+    parts = F.col("__fields")
     id_ = strict_int(F.get(parts, 0))
-    return lines.select(
-        "*",
+    return split.select(
+        *lines.columns,
         id_.alias("id"),
         F.get(parts, 1).alias("value"),
         F.when(F.size(parts) < 2, F.lit("short"))
@@ -39,10 +40,11 @@ def tag_sales(lines: DataFrame, text: str = "line") -> DataFrame:
     Adds ``month``, ``category``, ``product`` (exactly as written), ``profit
     INT`` and ``reason``.
     """
-    parts = fields(F.col(text), ",", 6)
+    split = lines.select("*", fields(F.col(text), ",", 6).alias("__fields"))
+    parts = F.col("__fields")
     profit = strict_int(F.get(parts, 4))
-    return lines.select(
-        "*",
+    return split.select(
+        *lines.columns,
         F.get(parts, 1).alias("month"),
         F.get(parts, 2).alias("category"),
         F.get(parts, 3).alias("product"),

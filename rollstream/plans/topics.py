@@ -38,19 +38,26 @@ MESSAGE_KEY = ["topic", "partition", "offset"]
 OFFSET_BUCKET = 1 << 16
 
 
-def decode_messages(records: DataFrame, topics: Sequence[str] | None = None) -> DataFrame:
-    """``(topic, partition, offset, timestamp, text)``, one row per message.
-
-    Works on a batch table or a stream in the Kafka record layout.  On a
-    stream the de-duplication keeps the seen message ids in state.
+def decode_messages(
+    records: DataFrame, topics: Sequence[str] | None = None, with_timestamp: bool = True
+) -> DataFrame:
+    """``(topic, partition, offset[, timestamp], text)``, one row per message.
+
+    Works on a batch table or a stream in the Kafka record layout.  A
+    redelivered copy repeats the whole record, so in batch a row-level
+    distinct removes it; on a stream the seen message ids are kept in state.
     """
     kept = records.filter(F.col("value").isNotNull())
     if topics is not None:
         kept = kept.filter(F.col("topic").isin(list(topics)))
-    decoded = kept.select(
-        "topic", "partition", "offset", "timestamp", decode_utf8("value").alias("text")
-    )
-    return decoded.dropDuplicates(MESSAGE_KEY)
+    stamp = ["timestamp"] if with_timestamp else []
+    decoded = kept.select("topic", "partition", "offset", *stamp, decode_utf8("value").alias("text"))
+    if records.isStreaming:
+        # State holds only the ids of messages already seen.
+        return decoded.dropDuplicates(MESSAGE_KEY)
+    # Copies are identical rows, so a whole-row distinct removes exactly the
+    # copies and runs as a hash aggregate with map-side de-duplication.
+    return decoded.distinct()
 
 
 def word_tokens_of(messages: DataFrame) -> DataFrame:
@@ -102,11 +109,11 @@ def _records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _words(spark: SparkSession, base_dir: str) -> DataFrame:
-    return word_tokens_of(decode_messages(_records(spark, base_dir), [WORD_TOPIC]))
+    return word_tokens_of(decode_messages(_records(spark, base_dir), [WORD_TOPIC], False))
 
 
 def _names(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profile_names(decode_messages(_records(spark, base_dir), [PROFILE_TOPIC]))[0]
+    return profile_names(decode_messages(_records(spark, base_dir), [PROFILE_TOPIC], False))[0]
 
 
 def topic_value_decode(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -180,23 +187,23 @@ def json_name_count_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streams
 
 def _word_count_stream(records: DataFrame) -> DataFrame:
-    tokens = word_tokens_of(decode_messages(records, [WORD_TOPIC]))
+    tokens = word_tokens_of(decode_messages(records, [WORD_TOPIC], False))
     out = rolling_count_stream(tokens, "word", ["partition", "offset", "position"], "count")
     return out.select("word", "count", "partition", "offset", "position")
 
 
 def _word_totals_stream(records: DataFrame) -> DataFrame:
-    return word_totals_of(word_tokens_of(decode_messages(records, [WORD_TOPIC])))
+    return word_totals_of(word_tokens_of(decode_messages(records, [WORD_TOPIC], False)))
 
 
 def _name_count_stream(records: DataFrame) -> DataFrame:
-    names, _ = profile_names(decode_messages(records, [PROFILE_TOPIC]))
+    names, _ = profile_names(decode_messages(records, [PROFILE_TOPIC], False))
     out = rolling_count_stream(names, "name", ["partition", "offset"], "count")
     return out.select("name", "count", "partition", "offset")
 
 
 def _name_totals_stream(records: DataFrame) -> DataFrame:
-    names, _ = profile_names(decode_messages(records, [PROFILE_TOPIC]))
+    names, _ = profile_names(decode_messages(records, [PROFILE_TOPIC], False))
     return names.groupBy("name").agg(F.count(F.lit(1)).alias("count"))
 
 
