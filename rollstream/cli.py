@@ -42,21 +42,24 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--input", required=True)
     p.add_argument("--output", required=True)
 
+    for p in sub.choices.values():
+        p.add_argument("--format", default="parquet", choices=["parquet", "text"],
+                       help="stored line table (parquet) or raw text files")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"rollstream-{args.job}").getOrCreate()
     if args.job == "name-count":
-        if not names.write_name_count(spark, args.input, args.output):
+        if not names.write_name_count(spark, args.input, args.output, input_format=args.format):
             print("no --output given; nothing was run")
     elif args.job == "person-location":
         people.write_person_location(
-            spark, args.persons, args.locations, args.output, args.quarantine, args.how
+            spark, args.persons, args.locations, args.output, args.quarantine, args.how, args.format
         )
     elif args.job == "profit-stats":
-        sales.write_monthly_profit_stats(spark, args.input, args.output, args.quarantine)
+        sales.write_monthly_profit_stats(spark, args.input, args.output, args.quarantine, args.format)
     elif args.job == "average-profit":
-        sales.write_average_profit(spark, args.input, args.output, args.quarantine)
+        sales.write_average_profit(spark, args.input, args.output, args.quarantine, args.format)
     elif args.job == "odd-even":
-        numbers.write_odd_even(spark, args.input, args.output, args.quarantine)
+        numbers.write_odd_even(spark, args.input, args.output, args.quarantine, args.format)
     elif args.job == "count-up-to-ten":
         loop.write_count_up_to_ten(spark, args.input, args.output)
     return 0

@@ -21,3 +21,8 @@ def split_by(df: DataFrame, predicate: Column) -> tuple[DataFrame, DataFrame]:
     """
     test = F.coalesce(predicate, F.lit(False))
     return df.filter(test), df.filter(~test)
+
+
+def with_counter(df: DataFrame, name: str = "count", value: int = 1) -> DataFrame:
+    """Add a constant counter column: 1 for a count, 0 for a loop's steps."""
+    return df.withColumn(name, F.lit(value).cast("int"))

@@ -21,7 +21,7 @@ from rollstream.functions.text import delimited_line
 from rollstream.operators import aggregates as agg
 from rollstream.operators.filters import filter_prefix
 from rollstream.plans._io import load, load_stream, run_to_changelog
-from rollstream.sources.tables import NAME_LINES, read_table, stream_table
+from rollstream.sources.tables import NAME_LINES, read_lines, stream_table
 from rollstream.streaming.changelog import latest_per_key, publish_changelog
 from rollstream.streaming.rolling_state import rolling_count_stream
 
@@ -73,15 +73,20 @@ def rolling_name_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_name_count(
-    spark: SparkSession, input_path: str, output_path: str | None, prefix: str = PREFIX
+    spark: SparkSession,
+    input_path: str,
+    output_path: str | None,
+    prefix: str = PREFIX,
+    input_format: str = "parquet",
 ) -> bool:
     """The batch job: write ``name count`` lines; refuse an existing output.
 
-    With no output path nothing runs and ``False`` is returned.
+    ``input_format`` is ``parquet`` (a stored line table) or ``text`` (raw
+    text files).  With no output path nothing runs and ``False`` is returned.
     """
     if not output_path:
         return False
-    counts = count_names(read_table(spark, input_path, NAME_LINES), prefix)
+    counts = count_names(read_lines(spark, input_path, "line_id", input_format), prefix)
     lines = counts.select(delimited_line("name", "count", sep=" ").alias("value"))
     lines.write.mode("errorifexists").option("lineSep", "\n").text(output_path)
     return True

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rollstream.operators.routing import route, stack_lines
 from rollstream.plans._io import load, load_stream, run_to_changelog
 from rollstream.plans.records import rejected, tag_integers, valid
-from rollstream.sources.tables import NUMBER_LINES, read_table, stream_table
+from rollstream.sources.tables import NUMBER_LINES, read_lines, stream_table
 from rollstream.streaming.changelog import publish_changelog
 
 # Valid integer lines as DuckDB SQL over a view `number_lines`.
@@ -94,10 +94,14 @@ def odd_even_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_odd_even(
-    spark: SparkSession, input_path: str, output_path: str, quarantine_path: str | None = None
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    quarantine_path: str | None = None,
+    input_format: str = "parquet",
 ) -> None:
     """The batch job: ``output=main|even|odd`` text folders from one read."""
-    good, bad = parse_integers(read_table(spark, input_path, NUMBER_LINES))
+    good, bad = parse_integers(read_lines(spark, input_path, "seq", input_format))
     lines = output_lines(odd_even(good))
     lines.sortWithinPartitions("output", "seq").select(
         "output", F.col("line").alias("value")

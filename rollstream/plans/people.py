@@ -21,7 +21,7 @@ from rollstream.functions.text import delimited_line
 from rollstream.operators.joins import join_filled
 from rollstream.plans._io import load
 from rollstream.plans.records import rejected, tag_id_value, valid
-from rollstream.sources.tables import LOCATION_LINES, PERSON_LINES, read_table
+from rollstream.sources.tables import LOCATION_LINES, PERSON_LINES, read_lines
 
 MISSING = "NULL"
 
@@ -145,14 +145,16 @@ def write_person_location(
     output_path: str,
     quarantine_path: str | None = None,
     how: str = "full",
+    input_format: str = "parquet",
 ) -> None:
     """The batch job: write ``id name place`` lines, quarantine bad lines.
 
-    The output must not exist yet.  Quarantined lines are written as Parquet
-    ``(source, line_id, line, reason)``.
+    Inputs are stored line tables or, with ``input_format="text"``, raw
+    text files.  The output must not exist yet.  Quarantined lines are
+    written as Parquet ``(source, line_id, line, reason)``.
     """
-    persons = read_table(spark, person_path, PERSON_LINES)
-    locations = read_table(spark, location_path, LOCATION_LINES)
+    persons = read_lines(spark, person_path, "line_id", input_format)
+    locations = read_lines(spark, location_path, "line_id", input_format)
     rows = person_location_rows(persons, locations, how)
     rows.select(delimited_line("id", "name", "place", sep=" ").alias("value")).write.mode(
         "errorifexists"

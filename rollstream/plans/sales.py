@@ -31,7 +31,7 @@ from rollstream.operators import aggregates as agg
 from rollstream.operators.routing import stack_lines
 from rollstream.plans._io import load, load_stream, run_to_changelog
 from rollstream.plans.records import rejected, tag_sales, valid
-from rollstream.sources.tables import PROFIT_LINES, read_table, stream_table
+from rollstream.sources.tables import PROFIT_LINES, read_lines, read_table, stream_table
 from rollstream.streaming.changelog import latest_per_key, publish_changelog
 from rollstream.streaming.rolling_state import rolling_stream
 
@@ -242,11 +242,17 @@ def _write_outputs(stacked: DataFrame, output_path: str, mode: str = "errorifexi
 
 
 def write_monthly_profit_stats(
-    spark: SparkSession, input_path: str, output_path: str, quarantine_path: str | None = None
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    quarantine_path: str | None = None,
+    input_format: str = "parquet",
 ) -> None:
     """The batch job: one read of the input, five text outputs under
-    ``output_path/output=<name>``, bad lines to ``quarantine_path``."""
-    lines = read_table(spark, input_path, PROFIT_LINES)
+    ``output_path/output=<name>``, bad lines to ``quarantine_path``.
+
+    ``input_format`` is ``parquet`` (a stored line table) or ``text``."""
+    lines = read_lines(spark, input_path, "seq", input_format)
     good, bad = parse_sales(lines)
     _write_outputs(stats_lines(monthly_stats(good, with_rows=True)), output_path)
     if quarantine_path:
@@ -254,10 +260,14 @@ def write_monthly_profit_stats(
 
 
 def write_average_profit(
-    spark: SparkSession, input_path: str, output_path: str, quarantine_path: str | None = None
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    quarantine_path: str | None = None,
+    input_format: str = "parquet",
 ) -> None:
     """The batch job: ``(month,avg_profit)`` lines in ``seq`` order per month."""
-    good, bad = parse_sales(read_table(spark, input_path, PROFIT_LINES))
+    good, bad = parse_sales(read_lines(spark, input_path, "seq", input_format))
     avg = average_profits(good)
     avg.select("seq", tuple_line("month", "avg_profit").alias("value")).sortWithinPartitions(
         "seq"

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -78,6 +78,36 @@ def stream_table(
     return reader.parquet(_stream_location(path))
 
 
+def numbered_text_lines(spark: SparkSession, path: str, position: str = "line_id") -> DataFrame:
+    """Raw text files as ``(position, line)``, numbered densely in file order.
+
+    Files are taken in path order and lines in their order within a file,
+    so the result has the same shape as a stored line table.  The numbering
+    needs one small aggregate per file split (its line count and first row
+    id), whose running sum gives each split's first line number; no line is
+    moved to the driver or to a single task.
+    """
+    raw = text_lines(spark, path)
+    splits = raw.groupBy("file", "block").agg(
+        F.count(F.lit(1)).alias("__n"), F.min("row").alias("__first")
+    )
+    before = Window.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select(
+        "file", "block", "__first",
+        F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__start"),
+    )
+    return raw.join(splits, ["file", "block"]).select(
+        (F.col("__start") + F.col("row") - F.col("__first")).alias(position), "line"
+    )
+
+
+def read_lines(spark: SparkSession, path: str, position: str, fmt: str = "parquet") -> DataFrame:
+    """A line table: stored Parquet ``(position, line)`` or raw text files."""
+    if fmt == "text":
+        return numbered_text_lines(spark, path, position)
+    return read_table(spark, path, f"{position} BIGINT, line STRING")
+
+
 def text_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """Raw text files as ``(file, block, row, line)``, one row per line.
 

@@ -49,3 +49,30 @@ def test_text_round_trip_keeps_lines_exact(spark):
     read = lambda p: [r.value for r in spark.read.text(p).collect()]
     assert read(out) == ["1 New York 2.5"]
     assert read(out + "-t") == ["(1,New York,2.5)"]
+
+
+def test_numbered_text_lines_follow_file_order(spark):
+    from rollstream.plans import names
+    from rollstream.sources.tables import numbered_text_lines
+
+    folder = tempfile.mkdtemp(prefix="rollstream-lines-")
+    src = os.path.join(folder, "in")
+    os.makedirs(src)
+    # Made-up names with the awkward cases: padding, case, tabs, empty lines.
+    files = {
+        "a.txt": ["Noman", "Joyce", "Noman", "", " Noman", "Nipun\t"],
+        "b.txt": ["noman", "Noman Joyce", "Noman"] * 400,
+        "c.txt": ["Nério", "N", ""],
+    }
+    for name, rows in files.items():
+        with open(os.path.join(src, name), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(rows) + "\n")
+    expected = [line for name in sorted(files) for line in files[name]]
+    got = numbered_text_lines(spark, src).orderBy("line_id").collect()
+    assert [r.line_id for r in got] == list(range(len(expected)))
+    assert [r.line for r in got] == expected
+
+    out = os.path.join(folder, "out")
+    assert names.write_name_count(spark, src, out, input_format="text")
+    counts = sorted(r.value for r in spark.read.text(out).collect())
+    assert counts == sorted(["Noman 402", "Nipun\t 1", "Noman Joyce 400", "Nério 1", "N 1"])
