@@ -88,7 +88,9 @@ def parse_id_values(lines: DataFrame, source: str) -> tuple[DataFrame, DataFrame
     line, reason)``.
     """
     tagged = tag_id_value(lines.select("line_id", "line")).withColumn("source", F.lit(source))
-    good = valid(tagged).select("source", "line_id", "id", "value")
+    # A valid line always has an id; saying so lets the inner and anti joins
+    # share one shuffle of these rows.
+    good = valid(tagged).filter(F.col("id").isNotNull()).select("source", "line_id", "id", "value")
     bad = rejected(tagged).select("source", "line_id", "line", "reason")
     return good, bad
 

@@ -249,7 +249,7 @@ def rolling_count_stream(
     key: str,
     order: Sequence[str],
     alias: str = "count",
-    buckets: int = 1024,
+    buckets: int = 512,
 ) -> DataFrame:
     """Per-record running count of ``key`` on a stream, for many distinct keys.
 
