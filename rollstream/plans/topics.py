@@ -143,13 +143,11 @@ def topic_distinct_words_approx(spark: SparkSession, base_dir: str) -> DataFrame
     records = _records(spark, base_dir).filter(
         F.col("value").isNotNull() & (F.col("topic") == WORD_TOPIC)
     )
-    tokens = F.explode(java_split(decode_utf8("value"), " "))
-    estimate = distinct_estimate(records.select(tokens.alias("word")), "word").select(
+    split = records.select(*MESSAGE_KEY, java_split(decode_utf8("value"), " ").alias("words"))
+    estimate = distinct_estimate(split.select(F.explode("words").alias("word")), "word").select(
         F.col("distinct").alias("distinct_words"), F.lit(None).cast("bigint").alias("tokens")
     )
-    per_message = records.select(
-        *MESSAGE_KEY, F.size(java_split(decode_utf8("value"), " ")).alias("n")
-    ).dropDuplicates(MESSAGE_KEY)
+    per_message = split.select(*MESSAGE_KEY, F.size("words").alias("n")).dropDuplicates(MESSAGE_KEY)
     total = per_message.agg(
         F.lit(None).cast("double").alias("distinct_words"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("tokens"),
