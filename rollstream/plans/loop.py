@@ -52,14 +52,12 @@ def _describe(frontier: DataFrame) -> str:
 def count_up(seeds: DataFrame, target: int = TARGET, rounds_per_stage: int = 64) -> DataFrame:
     """``(seed_id, value, steps)`` for every seed once its value reaches ``target``."""
     seeds = seeds.select("seed_id", "value", "steps")
-    stuck = seeds.filter(F.col("value") > target)
-    if not stuck.isEmpty():
-        raise LoopDidNotFinish(
-            f"cannot reach {target}: " + _describe(stuck)
-        )
-    lowest = seeds.agg(F.min("value")).first()[0]
+    lowest, highest = seeds.agg(F.min("value"), F.max("value")).first()
     if lowest is None:
         return seeds
+    if highest > target:
+        stuck = seeds.filter(F.col("value") > target)
+        raise LoopDidNotFinish(f"cannot reach {target}: " + _describe(stuck))
     max_rounds = int(target - lowest) + 1
     return iterate(
         seeds,

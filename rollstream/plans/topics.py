@@ -239,6 +239,13 @@ def start_json_name_count(
     return publish_changelog(_name_count_stream(records), changelog, checkpoint, "append", trigger)
 
 
+def start_recoverable_json_name_count(
+    records: DataFrame, changelog: str, checkpoint: str
+) -> StreamingQuery:
+    """``start_json_name_count`` committing progress and state every 5 seconds."""
+    return start_json_name_count(records, changelog, checkpoint, {"processingTime": "5 seconds"})
+
+
 def start_json_name_totals(
     records: DataFrame, changelog: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:

@@ -124,3 +124,25 @@ def test_stream_entry_points_equal_batch(spark, small):
         if cols:
             s, b = s.select(*cols), b.select(*cols)
         assert sorted(map(tuple, s.collect()), key=str) == sorted(map(tuple, b.collect()), key=str), stream_fn.__name__
+
+
+def test_count_up_stream_fails_on_unreachable_seed(spark, work):
+    from rollstream.plans import loop
+
+    inbox = os.path.join(work, "in")
+    os.makedirs(inbox)
+    good = spark.createDataFrame([(1, 3, 0), (2, 10, 1)], "seed_id bigint, value bigint, steps int")
+    bad = spark.createDataFrame([(3, 12, 0)], "seed_id bigint, value bigint, steps int")
+    for i, df in enumerate([good, bad]):
+        staging = os.path.join(work, f"stage{i}")
+        df.coalesce(1).write.parquet(staging)
+        for f in os.listdir(staging):
+            if f.endswith(".parquet"):
+                os.rename(os.path.join(staging, f), os.path.join(inbox, f"part-{i}.parquet"))
+        t = time.time() - (2 - i) * 10
+        os.utime(os.path.join(inbox, f"part-{i}.parquet"), (t, t))
+    log, cp = os.path.join(work, "log"), os.path.join(work, "cp")
+    with pytest.raises(Exception, match="seeds 3"):
+        run_until_caught_up(loop.start_count_up_to_ten(spark, inbox, log, cp, None, 1))
+    done = spark.read.parquet(log)
+    assert sorted((r.seed_id, r.value, r.steps) for r in done.collect()) == [(1, 10, 7), (2, 10, 1)]
