@@ -31,6 +31,7 @@ def main(argv: list[str] | None = None) -> int:
     for name, help_text in [
         ("profit-stats", "five running profit outputs per sale"),
         ("average-profit", "running average profit per sale"),
+        ("profit-reduce", "running profit sum and count per sale"),
         ("odd-even", "route integers to main, even and odd outputs"),
     ]:
         p = sub.add_parser(name, help=help_text)
@@ -58,6 +59,8 @@ def main(argv: list[str] | None = None) -> int:
         sales.write_monthly_profit_stats(spark, args.input, args.output, args.quarantine, args.format)
     elif args.job == "average-profit":
         sales.write_average_profit(spark, args.input, args.output, args.quarantine, args.format)
+    elif args.job == "profit-reduce":
+        sales.write_profit_reduce(spark, args.input, args.output, args.format)
     elif args.job == "odd-even":
         numbers.write_odd_even(spark, args.input, args.output, args.quarantine, args.format)
     elif args.job == "count-up-to-ten":

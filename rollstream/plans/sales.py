@@ -31,7 +31,7 @@ from rollstream.operators import aggregates as agg
 from rollstream.operators.routing import stack_lines
 from rollstream.plans._io import load, load_stream, run_to_changelog
 from rollstream.plans.records import rejected, tag_sales, valid
-from rollstream.sources.tables import PROFIT_LINES, read_lines, read_table, stream_table
+from rollstream.sources.tables import PROFIT_LINES, read_lines, stream_table
 from rollstream.streaming.changelog import latest_per_key, publish_changelog
 from rollstream.streaming.rolling_state import rolling_stream
 
@@ -276,9 +276,11 @@ def write_average_profit(
         bad.write.mode("errorifexists").parquet(quarantine_path)
 
 
-def write_profit_reduce(spark: SparkSession, input_path: str, output_path: str) -> None:
+def write_profit_reduce(
+    spark: SparkSession, input_path: str, output_path: str, input_format: str = "parquet"
+) -> None:
     """The batch job: ``(month,category,product,profit_sum,sale_count)`` lines."""
-    good, _ = parse_sales(read_table(spark, input_path, PROFIT_LINES))
+    good, _ = parse_sales(read_lines(spark, input_path, "seq", input_format))
     red = reduced_profits(good)
     red.select(
         tuple_line("month", "category", "product", "profit_sum", "sale_count").alias("value")

@@ -71,6 +71,15 @@ def test_numbered_text_lines_follow_file_order(spark):
     got = numbered_text_lines(spark, src).orderBy("line_id").collect()
     assert [r.line_id for r in got] == list(range(len(expected)))
     assert [r.line for r in got] == expected
+    # Files split into many small blocks keep their order too.
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        got = numbered_text_lines(spark, src).orderBy("line_id").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [r.line_id for r in got] == list(range(len(expected)))
+    assert [r.line for r in got] == expected
 
     out = os.path.join(folder, "out")
     assert names.write_name_count(spark, src, out, input_format="text")
