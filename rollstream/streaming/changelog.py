@@ -17,6 +17,19 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 
+def changelog_writer(
+    path: str, transform: Callable[[DataFrame], DataFrame] | None = None
+) -> Callable[[DataFrame, int], None]:
+    """The per-micro-batch write: ``<path>/batch_id=<n>``, replaced on replay."""
+    target = path.rstrip("/")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        out = transform(batch) if transform else batch
+        out.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+
+    return write_batch
+
+
 def publish_changelog(
     df: DataFrame,
     path: str,
@@ -32,14 +45,8 @@ def publish_changelog(
     what is available now, then stop).  ``transform`` may reshape each batch
     before it is written.
     """
-    target = path.rstrip("/")
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch) if transform else batch
-        out.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
-
     writer = (
-        df.writeStream.foreachBatch(write_batch)
+        df.writeStream.foreachBatch(changelog_writer(path, transform))
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))

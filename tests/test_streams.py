@@ -146,3 +146,21 @@ def test_count_up_stream_fails_on_unreachable_seed(spark, work):
         run_until_caught_up(loop.start_count_up_to_ten(spark, inbox, log, cp, None, 1))
     done = spark.read.parquet(log)
     assert sorted((r.seed_id, r.value, r.steps) for r in done.collect()) == [(1, 10, 7), (2, 10, 1)]
+
+
+def test_replayed_batch_is_published_once(spark, work):
+    from pyspark.sql.types import _parse_datatype_string
+
+    from rollstream.streaming.changelog import changelog_writer
+
+    log = os.path.join(work, "log")
+    write = changelog_writer(log)
+    first = spark.createDataFrame([("Nerio", 1), ("Nerio", 2)], "name string, count bigint")
+    second = spark.createDataFrame([("Nerio", 3)], "name string, count bigint")
+    write(first, 0)
+    write(second, 1)
+    write(second, 1)  # the same micro-batch delivered again after a failure
+    got = read_changelog(spark, log, _parse_datatype_string("name string, count bigint"))
+    assert sorted((r.name, r["count"], r.batch_id) for r in got.collect()) == [
+        ("Nerio", 1, 0), ("Nerio", 2, 0), ("Nerio", 3, 1)
+    ]
