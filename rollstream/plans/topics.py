@@ -84,14 +84,24 @@ def running_word_counts(tokens: DataFrame, offset_bucket: int = OFFSET_BUCKET) -
 
 def profile_names(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(accepted, quarantine)``: ``(partition, offset, name)`` and
-    ``(partition, offset, text)``."""
+    ``(partition, offset, text, reason)``.
+
+    ``reason`` is ``malformed`` when the text is not a JSON object and
+    ``no_name`` when it is one without a top-level ``name``.
+    """
     tagged = messages.select(
         "partition", "offset", "text", json_top_level_field("text", "name").alias("j")
     )
     good = tagged.filter(F.col("j.present")).select(
         "partition", "offset", F.col("j.value").alias("name")
     )
-    bad = tagged.filter(~F.col("j.present")).select("partition", "offset", "text")
+    is_object = F.json_object_keys("text").isNotNull() & F.from_json(
+        "text", "`_malformed_json` STRING", {"columnNameOfCorruptRecord": "_malformed_json"}
+    )["_malformed_json"].isNull()
+    bad = tagged.filter(~F.col("j.present")).select(
+        "partition", "offset", "text",
+        F.when(is_object, F.lit("no_name")).otherwise(F.lit("malformed")).alias("reason"),
+    )
     return good, bad
 
 
@@ -174,6 +184,13 @@ def json_name_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     return _names(spark, base_dir)
 
 
+def rejected_profile_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every profile message the name jobs skip, once per message, with why:
+    ``(partition, offset, text, reason)``."""
+    messages = decode_messages(_records(spark, base_dir), [PROFILE_TOPIC], False)
+    return profile_names(messages)[1]
+
+
 def json_name_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return _names(spark, base_dir).groupBy("name").agg(F.count(F.lit(1)).alias("count"))
 

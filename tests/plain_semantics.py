@@ -109,3 +109,17 @@ def profile_names(path: str) -> list[tuple]:
         if ok:
             out.append((m["partition"], m["offset"], name))
     return out
+
+
+def rejected_profiles(path: str) -> list[tuple]:
+    out = []
+    for m in messages(path, ["profiles"]):
+        ok, _ = json_name(m["text"])
+        if not ok:
+            try:
+                doc = json.loads(m["text"], object_pairs_hook=_Object)
+                reason = "no_name" if isinstance(doc, _Object) else "malformed"
+            except ValueError:
+                reason = "malformed"
+            out.append((m["partition"], m["offset"], m["text"], reason))
+    return out

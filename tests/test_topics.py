@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-import reference_impl as ref
+import plain_semantics as ref
 from rollstream.plans import topics
 
 
@@ -79,3 +79,10 @@ def test_json_names(spark, base):
     running = ref.running_counts(sorted(want, key=lambda r: (r[0], r[1])))
     got_running = [tuple(r) for r in topics.json_name_count_batch(spark, base).collect()]
     assert sorted(got_running, key=str) == sorted(running, key=str)
+
+
+def test_rejected_profile_messages(spark, base):
+    got = sorted(tuple(r) for r in topics.rejected_profile_messages(spark, base).collect())
+    assert got == sorted(ref.rejected_profiles(table(base)))
+    accepted = len(ref.profile_names(table(base)))
+    assert accepted + len(got) == len(ref.messages(table(base), ["profiles"]))
