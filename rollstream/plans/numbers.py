@@ -19,7 +19,7 @@ from rollstream.operators.routing import route, stack_lines
 from rollstream.plans._io import load, load_stream, run_to_changelog
 from rollstream.plans.records import rejected, tag_integers, valid
 from rollstream.sources.tables import NUMBER_LINES, read_lines, stream_table
-from rollstream.streaming.changelog import publish_changelog
+from rollstream.streaming.changelog import publish_changelog, start_quarantine
 
 # Valid integer lines as DuckDB SQL over a view `number_lines`.
 INTEGER_LINE_PARSE_SQL = """
@@ -118,18 +118,25 @@ def start_odd_even(
     spark: SparkSession, source: str, output_path: str, checkpoint: str,
     trigger: dict | None = None, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Stream integer lines; append each micro-batch's routed rows under
-    ``output_path/batch_id=<n>/output=main|even|odd`` (replay-safe)."""
+    """Stream integer lines; append each micro-batch's outputs as text under
+    ``output_path/batch_id=<n>/output=main|even|odd`` (replay-safe): even
+    values as their text, odd and main values as integers."""
     stream = stream_table(spark, source, NUMBER_LINES, max_files_per_trigger)
-
-    def as_lines(batch: DataFrame) -> DataFrame:
-        return output_lines(batch)
-
     return publish_changelog(
-        _routed_stream(stream), output_path, checkpoint, "append", trigger, transform=as_lines
+        _routed_stream(stream), output_path, checkpoint, "append", trigger,
+        transform=output_lines, text_outputs=True,
     )
 
 
+def start_number_quarantine(
+    spark: SparkSession, source: str, path: str, checkpoint: str,
+    trigger: dict | None = None, max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Stream integer lines; append every invalid line ``(seq, line, reason)``."""
+    stream = stream_table(spark, source, NUMBER_LINES, max_files_per_trigger)
+    return start_quarantine(parse_integers(stream)[1], path, checkpoint, trigger)
+
+
 def odd_even_split_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     stream = load_stream(spark, base_dir, "number_lines", NUMBER_LINES)
     log, _ = run_to_changelog(spark, _routed_stream(stream), "odd-even")

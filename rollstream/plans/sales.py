@@ -32,7 +32,7 @@ from rollstream.operators.routing import stack_lines
 from rollstream.plans._io import load, load_stream, run_to_changelog
 from rollstream.plans.records import rejected, tag_sales, valid
 from rollstream.sources.tables import PROFIT_LINES, read_lines, stream_table
-from rollstream.streaming.changelog import latest_per_key, publish_changelog
+from rollstream.streaming.changelog import latest_per_key, publish_changelog, start_quarantine
 from rollstream.streaming.rolling_state import rolling_stream
 
 # Valid sales rows as DuckDB SQL over a view `profit_lines`.
@@ -319,6 +319,32 @@ def start_monthly_profit_stats(
     return publish_changelog(_stats_stream(stream, with_rows=True), changelog, checkpoint, "append", trigger)
 
 
+def start_monthly_profit_outputs(
+    spark: SparkSession,
+    source: str,
+    output_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Stream sales lines; append the five text outputs of each micro-batch
+    under ``output_path/batch_id=<n>/output=sum|min|minBy|max|maxBy``."""
+    stream = stream_table(spark, source, PROFIT_LINES, max_files_per_trigger)
+    return publish_changelog(
+        _stats_stream(stream, with_rows=True), output_path, checkpoint, "append", trigger,
+        transform=stats_lines, text_outputs=True,
+    )
+
+
+def start_sales_quarantine(
+    spark: SparkSession, source: str, path: str, checkpoint: str,
+    trigger: dict | None = None, max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Stream sales lines; append every unparsable line ``(seq, line, reason)``."""
+    stream = stream_table(spark, source, PROFIT_LINES, max_files_per_trigger)
+    return start_quarantine(parse_sales(stream)[1], path, checkpoint, trigger)
+
+
 def start_average_profit(
     spark: SparkSession, source: str, changelog: str, checkpoint: str,
     trigger: dict | None = None, max_files_per_trigger: int | None = None,

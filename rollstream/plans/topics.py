@@ -28,7 +28,7 @@ from rollstream.operators import aggregates as agg
 from rollstream.operators.sketches import distinct_estimate, frequent_items
 from rollstream.plans._io import load, load_stream, run_to_changelog
 from rollstream.sources.tables import TOPIC_MESSAGES
-from rollstream.streaming.changelog import latest_per_key, publish_changelog
+from rollstream.streaming.changelog import latest_per_key, publish_changelog, start_quarantine
 from rollstream.streaming.rolling_state import rolling_count_stream
 
 WORD_TOPIC = "chatter"
@@ -263,6 +263,14 @@ def start_recoverable_json_name_count(
     return start_json_name_count(records, changelog, checkpoint, {"processingTime": "5 seconds"})
 
 
+def start_profile_quarantine(
+    records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Append every profile message the name counts skip, with its reason."""
+    rejected = profile_names(decode_messages(records, [PROFILE_TOPIC], False))[1]
+    return start_quarantine(rejected, path, checkpoint, trigger)
+
+
 def start_json_name_totals(
     records: DataFrame, changelog: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:

@@ -18,14 +18,27 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 
 def changelog_writer(
-    path: str, transform: Callable[[DataFrame], DataFrame] | None = None
+    path: str,
+    transform: Callable[[DataFrame], DataFrame] | None = None,
+    text_outputs: bool = False,
 ) -> Callable[[DataFrame, int], None]:
-    """The per-micro-batch write: ``<path>/batch_id=<n>``, replaced on replay."""
+    """The per-micro-batch write: ``<path>/batch_id=<n>``, replaced on replay.
+
+    With ``text_outputs`` the (transformed) batch must have ``output`` and
+    ``line`` columns; each output becomes a folder of text lines,
+    ``<path>/batch_id=<n>/output=<name>``.
+    """
     target = path.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform else batch
-        out.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        dest = f"{target}/batch_id={batch_id}"
+        if text_outputs:
+            out.select("output", F.col("line").alias("value")).write.mode("overwrite").partitionBy(
+                "output"
+            ).text(dest)
+        else:
+            out.write.mode("overwrite").parquet(dest)
 
     return write_batch
 
@@ -38,6 +51,7 @@ def publish_changelog(
     trigger: dict | None = None,
     query_name: str | None = None,
     transform: Callable[[DataFrame], DataFrame] | None = None,
+    text_outputs: bool = False,
 ) -> StreamingQuery:
     """Start a query that writes each micro-batch of ``df`` under ``path``.
 
@@ -46,7 +60,7 @@ def publish_changelog(
     before it is written.
     """
     writer = (
-        df.writeStream.foreachBatch(changelog_writer(path, transform))
+        df.writeStream.foreachBatch(changelog_writer(path, transform, text_outputs))
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
@@ -73,3 +87,18 @@ def latest_per_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.max_by(F.struct(*values), F.col("batch_id")).alias("__v")
     )
     return latest.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in values])
+
+
+def start_quarantine(
+    rejected: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Append a stream's rejected rows to a Parquet folder (exactly once, via
+    the file sink's own log)."""
+    return (
+        rejected.writeStream.format("parquet")
+        .option("path", path)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )

@@ -83,11 +83,28 @@ def test_odd_even_stream_writes_three_outputs(spark, small, work):
     inbox = os.path.join(work, "in")
     publish_in_parts(spark, lines, "seq", 2, inbox)
     log = run(numbers.start_odd_even, spark, inbox, work)
-    out = spark.read.parquet(log)
+    out = spark.read.text(log)
     routed = numbers.odd_even_split(spark, small)
     assert out.filter("output = 'main'").count() == routed.count()
-    evens = sorted(r.line for r in out.filter("output = 'even'").collect())
+    evens = sorted(r.value for r in out.filter("output = 'even'").collect())
     assert evens == sorted(r.even_text for r in routed.filter("route = 'even'").collect())
+    odds = sorted(int(r.value) for r in out.filter("output = 'odd'").collect())
+    assert odds == sorted(r.value for r in routed.filter("route = 'odd'").collect())
+
+
+def test_monthly_outputs_and_quarantine_streams(spark, small, work):
+    lines = read_table(spark, table_path(small, "profit_lines"), PROFIT_LINES)
+    inbox = os.path.join(work, "in")
+    publish_in_parts(spark, lines, "seq", 2, inbox)
+    out = os.path.join(work, "out")
+    run_until_caught_up(sales.start_monthly_profit_outputs(spark, inbox, out, os.path.join(work, "cp1"), None, 1))
+    text = spark.read.text(out)
+    n = sales.monthly_profit_stats(spark, small).count()
+    for name in ["sum", "min", "minBy", "max", "maxBy"]:
+        assert text.filter(F.col("output") == name).count() == n
+    bad = os.path.join(work, "bad")
+    run_until_caught_up(sales.start_sales_quarantine(spark, inbox, bad, os.path.join(work, "cp2"), None, 1))
+    assert spark.read.parquet(bad).count() == lines.count() - n
 
 
 def test_word_count_restart_continues(spark, small, work):
