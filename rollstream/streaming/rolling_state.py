@@ -249,7 +249,7 @@ def rolling_count_stream(
     key: str,
     order: Sequence[str],
     alias: str = "count",
-    buckets: int = 512,
+    buckets: int = 2048,
 ) -> DataFrame:
     """Per-record running count of ``key`` on a stream, for many distinct keys.
 
@@ -257,7 +257,11 @@ def rolling_count_stream(
     counts), so each micro-batch makes one Python call per bucket rather
     than one per key; inside a call the counts are vectorised.  A key always
     hashes to the same bucket, so its count continues across micro-batches
-    and restarts.  Null keys form one group.
+    and restarts; ``buckets`` is therefore fixed for the life of a
+    checkpoint.  The bucket count caps how many tasks run the stateful step
+    (keep it above the shuffle partition count), and a touched bucket
+    rewrites its whole key list (keep it near one bucket per few hundred
+    expected keys).  Null keys form one group.
     """
     out_schema = StructType(list(df.schema.fields) + [StructField(alias, LongType())])
     key_type = df.schema[key].dataType
