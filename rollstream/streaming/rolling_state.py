@@ -225,19 +225,34 @@ def _make_count_func(key: str, order: list[str], alias: str, out_names: list[str
         frames = [p for p in pdfs if len(p)]
         if not frames:
             return
-        pdf = pd.concat(frames, ignore_index=True)
-        pdf = pdf.sort_values(order, kind="stable").reset_index(drop=True)
-        prior: dict = {}
+        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        n = len(pdf)
+        # Rows in order: np.lexsort takes its most significant key last.
+        rank = np.lexsort([pdf[c].to_numpy() for c in reversed(order)])
+        pdf = pdf.take(rank).reset_index(drop=True)
+        raw = pdf[key].to_numpy(dtype=object)
+        is_null = pd.isna(raw)
+        codes, uniques = pd.factorize(np.where(is_null, "", raw).astype(object))
+        # Null keys get their own code after the non-null ones.
+        codes = np.where(is_null, len(uniques), codes)
+        keys = list(uniques) + [None]
+        # Position of each row among earlier rows of the same key.
+        by_key = np.argsort(codes, kind="stable")
+        sorted_codes = codes[by_key]
+        starts = np.r_[0, np.flatnonzero(np.diff(sorted_codes)) + 1]
+        first_of_run = np.repeat(starts, np.diff(np.r_[starts, n]))
+        within = np.empty(n, dtype=np.int64)
+        within[by_key] = np.arange(n) - first_of_run
+        prior = {}
         if state.exists:
             names, counts = state.get
             prior = dict(zip(names, counts))
-        keys = pdf[key].astype(object).where(pdf[key].notna(), None)
-        local = pdf.groupby(pdf[key], sort=False, dropna=False).cumcount().to_numpy(dtype=np.int64) + 1
-        base = np.fromiter((prior.get(k, 0) for k in keys), dtype=np.int64, count=len(keys))
-        pdf[alias] = base + local
-        last = pd.DataFrame({"k": keys, "n": pdf[alias]}).drop_duplicates("k", keep="last")
-        for k, n in zip(last["k"], last["n"]):
-            prior[k] = int(n)
+        before = np.array([prior.get(k, 0) for k in keys], dtype=np.int64)
+        pdf[alias] = before[codes] + within + 1
+        totals = before + np.bincount(codes, minlength=len(keys))
+        for k, seen, total in zip(keys, np.bincount(codes, minlength=len(keys)), totals):
+            if seen:
+                prior[k] = int(total)
         state.update((list(prior.keys()), list(prior.values())))
         yield pdf[out_names]
 
