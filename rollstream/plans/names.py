@@ -124,9 +124,20 @@ def start_name_totals_stream(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
     prefix: str = PREFIX,
+    input_format: str = "parquet",
 ) -> StreamingQuery:
-    """Stream name lines; after each micro-batch publish every changed total."""
-    stream = stream_table(spark, source, NAME_LINES, max_files_per_trigger)
+    """Stream name lines; after each micro-batch publish every changed total.
+
+    ``input_format="text"`` watches a folder of raw text files instead of a
+    stored line table (totals need no line order).
+    """
+    if input_format == "text":
+        reader = spark.readStream
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+        stream = reader.text(source).select(F.col("value").alias("line"))
+    else:
+        stream = stream_table(spark, source, NAME_LINES, max_files_per_trigger)
     return publish_changelog(_totals_stream(stream, prefix), changelog, checkpoint, "update", trigger)
 
 

@@ -181,3 +181,24 @@ def test_replayed_batch_is_published_once(spark, work):
     assert sorted((r.name, r["count"], r.batch_id) for r in got.collect()) == [
         ("Nerio", 1, 0), ("Nerio", 2, 0), ("Nerio", 3, 1)
     ]
+
+
+def test_name_totals_from_raw_text_folder(spark, work):
+    from pyspark.sql.types import _parse_datatype_string
+
+    inbox = os.path.join(work, "in")
+    os.makedirs(inbox)
+    # Made-up name files arriving one after the other.
+    for i, rows in enumerate([["Noman", "Joyce", "Noman"], ["Nipun", " Noman", "Noman"]]):
+        with open(os.path.join(inbox, f"names-{i}.txt"), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(rows) + "\n")
+        t = time.time() - (2 - i) * 10
+        os.utime(os.path.join(inbox, f"names-{i}.txt"), (t, t))
+    log, cp = os.path.join(work, "log"), os.path.join(work, "cp")
+    run_until_caught_up(names.start_name_totals_stream(spark, inbox, log, cp, None, 1, input_format="text"))
+    got = latest_per_key(read_changelog(spark, log, _parse_datatype_string("name string, count bigint")), ["name"])
+    assert sorted(map(tuple, got.collect())) == [("Nipun", 1), ("Noman", 3)]
+    updates = read_changelog(spark, log, _parse_datatype_string("name string, count bigint"))
+    assert sorted((r.batch_id, r.name, r["count"]) for r in updates.collect()) == [
+        (0, "Noman", 2), (1, "Nipun", 1), (1, "Noman", 3)
+    ]
