@@ -7,10 +7,11 @@ output path; an existing output is never overwritten.
 from __future__ import annotations
 
 import argparse
+import os
 
 from pyspark.sql import SparkSession
 
-from rollstream.plans import loop, names, numbers, people, sales
+from rollstream.plans import loop, names, numbers, people, sales, users
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -39,6 +40,14 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--output", required=True)
         p.add_argument("--quarantine")
 
+    p = sub.add_parser("user-load", help="insert user rows into an existing table over JDBC")
+    p.add_argument("--input", required=True)
+    p.add_argument("--url", required=True)
+    p.add_argument("--table", required=True)
+    p.add_argument("--driver")
+    p.add_argument("--user")
+    p.add_argument("--password-env", help="environment variable holding the password")
+
     p = sub.add_parser("count-up-to-ten", help="loop seeds until their value is 10")
     p.add_argument("--input", required=True)
     p.add_argument("--output", required=True)
@@ -63,6 +72,9 @@ def main(argv: list[str] | None = None) -> int:
         sales.write_profit_reduce(spark, args.input, args.output, args.format)
     elif args.job == "odd-even":
         numbers.write_odd_even(spark, args.input, args.output, args.quarantine, args.format)
+    elif args.job == "user-load":
+        password = os.environ.get(args.password_env) if args.password_env else None
+        users.load_users(spark, args.input, args.url, args.table, args.driver, args.user, password)
     elif args.job == "count-up-to-ten":
         loop.write_count_up_to_ten(spark, args.input, args.output)
     return 0
