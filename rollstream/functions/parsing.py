@@ -41,7 +41,10 @@ def strict_int(text: Column | str) -> Column:
 
 
 def _strip_trailing(text: Column, sep: str) -> Column:
-    return F.regexp_replace(text, re.escape(sep) + "+" + r"\z", "")
+    if len(sep) == 1:
+        # Character trim, no regular expression.
+        return F.rtrim(text, F.lit(sep))
+    return F.regexp_replace(text, "(?:" + re.escape(sep) + ")+" + r"\z", "")
 
 
 def fields(text: Column | str, sep: str = ",", limit: int = -1) -> Column:

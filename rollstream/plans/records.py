@@ -9,29 +9,42 @@ plain filters, so the parse runs inside the scan's code-generated stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollstream.functions.parsing import fields, strict_int
 
 
+def _parsed(lines: DataFrame, fields_col: Column, make) -> DataFrame:
+    """Attach parsed fields produced from ``fields_col`` by ``make``.
+
+    The fields come out of a one-row ``inline`` generator: a filter on them
+    (``valid``/``rejected``) then stays above the parse instead of being
+    pushed below it and re-evaluating the split for every condition.
+    """
+    split = lines.select("*", fields_col.alias("__fields"))
+    parsed = make(F.col("__fields"))
+    return split.select(*lines.columns, F.inline(F.array(parsed)))
+
+
 def tag_id_value(lines: DataFrame, text: str = "line") -> DataFrame:
     """``id,value`` lines: field 0 a strict integer id, field 1 kept exactly.
 
     Adds ``id INT``, ``value STRING`` and ``reason``.  Fields past the second
     are ignored and never split.
     """
-    split = lines.select("*", fields(F.col(text), ",", 3).alias("__fields"))
-    parts = F.col("__fields")
-    id_ = strict_int(F.get(parts, 0))
-    return split.select(
-        *lines.columns,
-        id_.alias("id"),
-        F.get(parts, 1).alias("value"),
-        F.when(F.size(parts) < 2, F.lit("short"))
-        .when(id_.isNull(), F.lit("bad_int"))
-        .alias("reason"),
-    )
+
+    def make(parts: Column) -> Column:
+        id_ = strict_int(F.get(parts, 0))
+        return F.struct(
+            id_.alias("id"),
+            F.get(parts, 1).alias("value"),
+            F.when(F.size(parts) < 2, F.lit("short"))
+            .when(id_.isNull(), F.lit("bad_int"))
+            .alias("reason"),
+        )
+
+    return _parsed(lines, fields(F.col(text), ",", 3), make)
 
 
 def tag_sales(lines: DataFrame, text: str = "line") -> DataFrame:
@@ -40,19 +53,20 @@ def tag_sales(lines: DataFrame, text: str = "line") -> DataFrame:
     Adds ``month``, ``category``, ``product`` (exactly as written), ``profit
     INT`` and ``reason``.
     """
-    split = lines.select("*", fields(F.col(text), ",", 6).alias("__fields"))
-    parts = F.col("__fields")
-    profit = strict_int(F.get(parts, 4))
-    return split.select(
-        *lines.columns,
-        F.get(parts, 1).alias("month"),
-        F.get(parts, 2).alias("category"),
-        F.get(parts, 3).alias("product"),
-        profit.alias("profit"),
-        F.when(F.size(parts) < 5, F.lit("short"))
-        .when(profit.isNull(), F.lit("bad_int"))
-        .alias("reason"),
-    )
+
+    def make(parts: Column) -> Column:
+        profit = strict_int(F.get(parts, 4))
+        return F.struct(
+            F.get(parts, 1).alias("month"),
+            F.get(parts, 2).alias("category"),
+            F.get(parts, 3).alias("product"),
+            profit.alias("profit"),
+            F.when(F.size(parts) < 5, F.lit("short"))
+            .when(profit.isNull(), F.lit("bad_int"))
+            .alias("reason"),
+        )
+
+    return _parsed(lines, fields(F.col(text), ",", 6), make)
 
 
 def tag_integers(lines: DataFrame, text: str = "line") -> DataFrame:
