@@ -89,16 +89,19 @@ def profile_names(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``reason`` is ``malformed`` when the text is not a JSON object and
     ``no_name`` when it is one without a top-level ``name``.
     """
+    # The parse comes out of a one-row generator, so the accept/reject
+    # filters stay above it and each message is parsed once.
     tagged = messages.select(
-        "partition", "offset", "text", json_top_level_field("text", "name").alias("j")
+        "partition", "offset", "text",
+        F.inline(F.array(json_top_level_field("text", "name"))),
     )
-    good = tagged.filter(F.col("j.present")).select(
-        "partition", "offset", F.col("j.value").alias("name")
+    good = tagged.filter(F.col("present")).select(
+        "partition", "offset", F.col("value").alias("name")
     )
     is_object = F.json_object_keys("text").isNotNull() & F.from_json(
         "text", "`_malformed_json` STRING", {"columnNameOfCorruptRecord": "_malformed_json"}
     )["_malformed_json"].isNull()
-    bad = tagged.filter(~F.col("j.present")).select(
+    bad = tagged.filter(~F.col("present")).select(
         "partition", "offset", "text",
         F.when(is_object, F.lit("no_name")).otherwise(F.lit("malformed")).alias("reason"),
     )
