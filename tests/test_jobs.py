@@ -69,3 +69,17 @@ def test_odd_even_outputs(spark, small, out):
     assert len(read_lines(os.path.join(out, "output=main"))) == routed.count()
     odd = sorted(int(x) for x in read_lines(os.path.join(out, "output=odd")))
     assert odd == sorted(r.value for r in routed.filter("route = 'odd'").collect())
+
+
+def test_command_line_jobs(spark, small, out, capsys):
+    from rollstream import cli
+
+    assert cli.main(["name-count", "--input", table_path(small, "name_lines")]) == 0
+    assert "nothing was run" in capsys.readouterr().out
+    assert not os.path.exists(out)
+    assert cli.main(["name-count", "--input", table_path(small, "name_lines"), "--output", out]) == 0
+    assert len(read_lines(out)) == names.name_count(spark, small).count()
+    assert cli.main(["odd-even", "--input", table_path(small, "number_lines"), "--output", out + "-oe"]) == 0
+    assert sorted(f for f in os.listdir(out + "-oe") if f.startswith("output=")) == [
+        "output=even", "output=main", "output=odd"
+    ]
