@@ -75,3 +75,28 @@ def test_iterate_stops_at_max_rounds(spark):
     df = spark.createDataFrame([(1, 0)], "id bigint, x int")
     with pytest.raises(LoopDidNotFinish):
         iterate(df, ["x"], lambda r: {"x": r["x"] + 1}, lambda r: r["x"] < F.lit(0), max_rounds=5)
+
+
+def test_complementary_split_keeps_every_row(spark):
+    from pyspark.sql import functions as F
+
+    from rollstream.operators.filters import split_by, with_counter
+
+    df = spark.createDataFrame([(10,), (3,), (None,)], "v bigint")
+    yes, no = split_by(df, F.col("v") == 10)
+    assert [r.v for r in yes.collect()] == [10]
+    assert sorted(r.v for r in no.collect() if r.v is not None) == [3]
+    assert no.count() == 2
+    assert with_counter(df, "steps", 0).select("steps").distinct().collect()[0].steps == 0
+
+
+def test_routes_keep_their_types(spark):
+    from rollstream.plans import numbers
+
+    values = spark.createDataFrame([(i, v) for i, v in enumerate([1, 2, 0, -3, -4, 8])], "seq bigint, value int")
+    outs = numbers.outputs(numbers.odd_even(values))
+    assert dict(outs["even"].dtypes)["value"] == "string"
+    assert dict(outs["odd"].dtypes)["value"] == "int"
+    assert sorted(r.value for r in outs["even"].collect()) == ["-4", "0", "2", "8"]
+    assert sorted(r.value for r in outs["odd"].collect()) == [-3, 1]
+    assert outs["main"].count() == 6
