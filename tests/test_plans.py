@@ -1,7 +1,6 @@
 """Plan shapes that matter at scale: one shuffle of the rows, hot keys split,
 filters pushed to the scan, no Python in batch plans."""
 
-import os
 
 import pytest
 from pyspark.sql import functions as F
