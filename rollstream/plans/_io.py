@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from rollstream.sources.tables import read_table, stream_table, table_path
 from rollstream.streaming.changelog import publish_changelog, read_changelog
 from rollstream.streaming.runner import run_until_caught_up
-from rollstream.workspace import scratch_dir
+from rollstream.workspace import make_dirs, scratch_dir
 
 
 def load(spark: SparkSession, base_dir: str, name: str, schema: str) -> DataFrame:
@@ -43,13 +43,6 @@ def run_to_changelog(
     )
     run_until_caught_up(query, timeout_s)
     schema = schema or StructType(list(stream.schema.fields))
-    _ensure_dir(log)
+    # An input with no rows publishes no batch; the log is then empty.
+    make_dirs(spark, log)
     return read_changelog(spark, log, schema), root
-
-
-def _ensure_dir(path: str) -> None:
-    import os
-
-    if "://" not in path or path.startswith("file:"):
-        local = path[len("file:"):] if path.startswith("file:") else path
-        os.makedirs(local, exist_ok=True)

@@ -49,12 +49,22 @@ def read_table(spark: SparkSession, path: str, schema: str | StructType) -> Data
     return spark.read.schema(schema).parquet(path)
 
 
-def _stream_location(path: str) -> str:
-    if "://" in path and not path.startswith("file:"):
-        return path
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if os.path.isfile(local):
-        head, tail = os.path.split(path)
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a single file, asked of Hadoop's file system so
+    that cluster storage (HDFS, object stores) is handled like local disk."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.isFile(hpath))
+    except Exception:
+        local = path[len("file:"):] if path.startswith("file:") else path
+        return os.path.isfile(local)
+
+
+def _stream_location(spark: SparkSession, path: str) -> str:
+    if _is_file(spark, path):
+        head, tail = path.rstrip("/").rsplit("/", 1)
         # A one-file glob: the stream source lists it like a folder.
         return f"{head}/[{tail[0]}]{tail[1:]}"
     return path
@@ -75,7 +85,7 @@ def stream_table(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(_stream_location(path))
+    return reader.parquet(_stream_location(spark, path))
 
 
 def numbered_text_lines(spark: SparkSession, path: str, position: str = "line_id") -> DataFrame:
@@ -118,7 +128,7 @@ def text_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataF
     row position; add a sequence field to the data when order matters.
     """
     if streaming:
-        return spark.readStream.text(_stream_location(path)).select(
+        return spark.readStream.text(_stream_location(spark, path)).select(
             F.col("value").alias("line")
         )
     return spark.read.text(path).select(

@@ -51,12 +51,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return _plain(_configured_dir(spark).rstrip("/"))
 
 
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (and parents) on whatever file system it names."""
+    if "://" not in path:
+        os.makedirs(path, exist_ok=True)
+        return
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder name under the checkpoint root for one run."""
+    """A new, unique folder under the checkpoint root for one run."""
     root = checkpoint_root(spark)
     name = f"{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" in root:
-        return f"{root}/{name}"
-    path = os.path.join(root, name)
-    os.makedirs(path, exist_ok=False)
+    path = f"{root}/{name}" if "://" in root else os.path.join(root, name)
+    make_dirs(spark, path)
     return path
