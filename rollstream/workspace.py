@@ -40,15 +40,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     found = _configured_dir(spark)
     if found:
         return _plain(found.rstrip("/"))
-    master = spark.sparkContext.master
+    try:
+        master = spark.sparkContext.master
+    except Exception:
+        master = spark.conf.get("spark.master", "")
     if not master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every "
             "executor can reach before running jobs that checkpoint"
         )
     path = tempfile.mkdtemp(prefix="rollstream-")
-    spark.sparkContext.setCheckpointDir(path)
-    return _plain(_configured_dir(spark).rstrip("/"))
+    try:
+        spark.sparkContext.setCheckpointDir(path)
+    except Exception:
+        spark.conf.set("spark.checkpoint.dir", path)
+    return _plain((_configured_dir(spark) or path).rstrip("/"))
 
 
 def make_dirs(spark: SparkSession, path: str) -> None:
