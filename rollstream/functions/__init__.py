@@ -5,6 +5,7 @@ from rollstream.functions.parsing import (
     decode_utf8,
     field_count,
     fields,
+    is_json_object,
     java_split,
     json_top_level_field,
     strict_int,
@@ -17,6 +18,7 @@ __all__ = [
     "delimited_line",
     "field_count",
     "fields",
+    "is_json_object",
     "java_split",
     "json_top_level_field",
     "strict_int",

@@ -95,6 +95,27 @@ def decode_utf8(raw: Column | str) -> Column:
     return F.make_valid_utf8(_col(raw).cast("string"))
 
 
+# A whole text holding one JSON object: only JSON whitespace (space, tab,
+# line feed, carriage return) may surround the braces.
+JSON_OBJECT_SHAPE = r"(?s)\A[ \t\n\r]*\{.*\}[ \t\n\r]*\z"
+
+
+def is_json_object(text: Column | str) -> Column:
+    """True when the text is exactly one well-formed JSON object.
+
+    Spark's JSON readers stop after the first value and ignore what follows,
+    so the shape check rejects trailing content such as ``{"a":1} x``.
+    """
+    t = _col(text)
+    corrupt = "_malformed_json"
+    parsed = F.from_json(t, f"`{corrupt}` STRING", {"columnNameOfCorruptRecord": corrupt})
+    return (
+        F.coalesce(t.rlike(JSON_OBJECT_SHAPE), F.lit(False))
+        & F.json_object_keys(t).isNotNull()
+        & parsed[corrupt].isNull()
+    )
+
+
 def json_top_level_field(text: Column | str, field: str) -> Column:
     """Extract a top-level JSON field as text.
 
@@ -117,7 +138,7 @@ def json_top_level_field(text: Column | str, field: str) -> Column:
     )
     keys = F.json_object_keys(t)
     present = (
-        keys.isNotNull()
+        is_json_object(t)
         & parsed[corrupt].isNull()
         & F.array_contains(keys, F.lit(field))
     )
@@ -137,4 +158,4 @@ def json_top_level_field(text: Column | str, field: str) -> Column:
         raw_number.isNotNull() & (raw_number.try_cast("double") == as_double),
         raw_number,
     ).otherwise(parsed[field])
-    return F.struct(present.alias("present"), value.alias("value"))
+    return F.struct(present.alias("present"), F.when(present, value).alias("value"))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rollstream.functions.parsing import decode_utf8, java_split, json_top_level_field
+from rollstream.functions.parsing import decode_utf8, is_json_object, java_split, json_top_level_field
 from rollstream.operators import aggregates as agg
 from rollstream.operators.sketches import distinct_estimate, frequent_items
 from rollstream.plans._io import load, load_stream, run_to_changelog
@@ -98,9 +98,7 @@ def profile_names(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = tagged.filter(F.col("present")).select(
         "partition", "offset", F.col("value").alias("name")
     )
-    is_object = F.json_object_keys("text").isNotNull() & F.from_json(
-        "text", "`_malformed_json` STRING", {"columnNameOfCorruptRecord": "_malformed_json"}
-    )["_malformed_json"].isNull()
+    is_object = is_json_object("text")
     bad = tagged.filter(~F.col("present")).select(
         "partition", "offset", "text",
         F.when(is_object, F.lit("no_name")).otherwise(F.lit("malformed")).alias("reason"),

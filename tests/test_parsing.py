@@ -1,6 +1,10 @@
 """Strict parsing expressions on hand-made rows, including awkward ones."""
 
+import re
+
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rollstream.functions.parsing import field_count, fields, java_split, json_top_level_field, strict_int
@@ -56,12 +60,14 @@ def test_json_top_level_name(spark):
         '{"name":null}', '{"name":{"a":1}}', '{"name":["x"]}', "{}", "oops",
         '{"name":"Brystuport"', ' {"name" : " K " } ', '{"Name":"x"}', '{"a":{"name":1}}',
         "[1]", "", '{"name":true}', '{"name":"1.5"}', '{"name":"a\\u00e9\\n"}',
+        '{"name":"a"} x', '{"name":"a"}\n',
     ]
     got = [(r.present, r.value) for r in one_col(spark, rows, lambda c: json_top_level_field(c, "name"))]
     assert got == [
         (True, "a"), (True, "12"), (True, "1.50"), (True, "b"), (True, None), (True, '{"a":1}'),
         (True, '["x"]'), (False, None), (False, None), (False, None), (True, " K "), (False, None),
         (False, None), (False, None), (False, None), (True, "true"), (True, "1.5"), (True, "aé\n"),
+        (False, None), (True, "a"),
     ]
 
 
@@ -82,3 +88,37 @@ def test_delimited_line_refuses_nulls(spark):
     with pytest.raises(Exception):
         df.select(delimited_line("n", "m")).collect()
     assert df.select(delimited_line("n", "m", null_token="NULL")).first()[0] == "1 NULL"
+
+
+def python_fields(text, sep):
+    """Java's String.split on a literal separator."""
+    if text == "":
+        return [""]
+    parts = text.split(sep)
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def python_int(text):
+    if re.fullmatch(r"[+-]?[0-9]+", text, flags=re.ASCII) and -(2**31) <= int(text) < 2**31:
+        return int(text)
+    return None
+
+
+texts = st.lists(st.text(alphabet=", a1+-0\t\u00e9\u0661", max_size=12), min_size=1, max_size=60)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(values=texts)
+def test_split_and_int_match_python(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = df.select(
+        java_split("v", " ").alias("words"),
+        field_count("v", ",").alias("n"),
+        strict_int("v").alias("i"),
+    ).collect()
+    for v, r in zip(values, got):
+        assert r.words == python_fields(v, " ")
+        assert r.n == len(python_fields(v, ","))
+        assert r.i == python_int(v)
