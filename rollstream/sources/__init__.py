@@ -11,6 +11,8 @@ from rollstream.sources.tables import (
     PROFIT_LINES,
     TOPIC_MESSAGES,
     USER_ROWS,
+    numbered_text_lines,
+    read_lines,
     read_table,
     stream_table,
     table_path,
@@ -29,6 +31,8 @@ __all__ = [
     "USER_ROWS",
     "kafka_batch",
     "kafka_stream",
+    "numbered_text_lines",
+    "read_lines",
     "read_table",
     "rows",
     "sequence",

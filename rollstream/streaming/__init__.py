@@ -1,17 +1,22 @@
 """Structured Streaming pieces: per-record keyed state, changelogs and runners."""
 
 from rollstream.streaming.changelog import (
+    changelog_writer,
     latest_per_key,
     publish_changelog,
     read_changelog,
+    start_quarantine,
 )
-from rollstream.streaming.rolling_state import rolling_stream
+from rollstream.streaming.rolling_state import rolling_count_stream, rolling_stream
 from rollstream.streaming.runner import run_until_caught_up
 
 __all__ = [
+    "changelog_writer",
     "latest_per_key",
     "publish_changelog",
     "read_changelog",
+    "rolling_count_stream",
     "rolling_stream",
     "run_until_caught_up",
+    "start_quarantine",
 ]
