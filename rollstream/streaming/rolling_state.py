@@ -205,8 +205,10 @@ def rolling_stream(
 ) -> DataFrame:
     """Streaming counterpart of ``rolling``: one output row per input row.
 
-    Use append output mode.  State per key never expires; with many keys,
-    configure the RocksDB state store provider.
+    The measured ``value`` of sum, min, max, min_by and max_by must be
+    numeric here.  Use append output mode.  State per key never expires;
+    with many keys, configure the RocksDB state store provider or, for plain
+    counts, use ``rolling_count_stream``.
     """
     out_schema, state_schema = _schemas(df.schema, order, aggs)
     specs = [_Spec(a.kind, a.alias, a.value, tuple(a.carry)) for a in aggs]
