@@ -14,6 +14,7 @@ from rollstream.sources.tables import (
     numbered_text_lines,
     read_lines,
     read_table,
+    socket_lines,
     stream_table,
     table_path,
     text_lines,
@@ -36,6 +37,7 @@ __all__ = [
     "read_table",
     "rows",
     "sequence",
+    "socket_lines",
     "stream_table",
     "table_path",
     "text_lines",

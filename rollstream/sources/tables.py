@@ -137,3 +137,19 @@ def text_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataF
         F.monotonically_increasing_id().alias("row"),
         F.col("value").alias("line"),
     )
+
+
+def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Lines read from a TCP connection, as a stream of ``line``.
+
+    Spark's socket source is not replayable, so a query on it cannot resume
+    from a checkpoint after a failure; for production, watch a folder
+    (``stream_table`` / ``text_lines(streaming=True)``) or read a topic.
+    """
+    return (
+        spark.readStream.format("socket")
+        .option("host", host)
+        .option("port", int(port))
+        .load()
+        .select(F.col("value").alias("line"))
+    )
