@@ -85,3 +85,17 @@ def test_numbered_text_lines_follow_file_order(spark):
     assert names.write_name_count(spark, src, out, input_format="text")
     counts = sorted(r.value for r in spark.read.text(out).collect())
     assert counts == sorted(["Noman 402", "Nipun\t 1", "Noman Joyce 400", "Nério 1", "N 1"])
+
+
+def test_user_rows_are_loaded_whole(spark, data_dir):
+    import pyarrow.parquet as pq
+
+    from rollstream.plans.users import BATCH_SIZE, user_rows
+    from rollstream.sources.tables import table_path
+
+    path = table_path(os.path.join(data_dir, "odd"), "user_rows")
+    got = sorted(((r.id, r.name) for r in user_rows(spark, path).collect()), key=repr)
+    want = sorted(((r["id"], r["name"]) for r in pq.read_table(path).to_pylist()), key=repr)
+    assert got == want
+    assert any(name is None for _, name in got)
+    assert BATCH_SIZE == 1000
