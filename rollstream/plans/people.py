@@ -81,31 +81,31 @@ FROM {_P} p FULL OUTER JOIN {_L} l ON p.id = l.id
 """
 
 
-def parse_id_values(lines: DataFrame, source: str) -> tuple[DataFrame, DataFrame]:
+def parse_id_values(
+    lines: DataFrame, source: str, value_name: str = "value"
+) -> tuple[DataFrame, DataFrame]:
     """``(valid, quarantine)`` for one line table.
 
-    valid: ``(source, line_id, id, value)``; quarantine: ``(source, line_id,
-    line, reason)``.
+    valid: ``(source, line_id, id, <value_name>)``; quarantine: ``(source,
+    line_id, line, reason)``.
     """
-    tagged = tag_id_value(lines.select("line_id", "line")).withColumn("source", F.lit(source))
+    tagged = tag_id_value(lines.select("line_id", "line"), value_name=value_name).withColumn(
+        "source", F.lit(source)
+    )
     # A valid line always has an id; saying so lets the inner and anti joins
     # share one shuffle of these rows.
-    good = valid(tagged).filter(F.col("id").isNotNull()).select("source", "line_id", "id", "value")
+    good = valid(tagged).filter(F.col("id").isNotNull()).select("source", "line_id", "id", value_name)
     bad = rejected(tagged).select("source", "line_id", "line", "reason")
     return good, bad
 
 
 def person_location_rows(persons: DataFrame, locations: DataFrame, how: str) -> DataFrame:
     """``(id, name, place)`` for parsed person and location lines."""
-    p, _ = parse_id_values(persons, "person")
-    l, _ = parse_id_values(locations, "location")
-    return join_filled(
-        p.select("id", F.col("value").alias("name")),
-        l.select("id", F.col("value").alias("place")),
-        "id",
-        how,
-        MISSING,
-    )
+    # The text fields are named at the parse, so no rename sits between the
+    # scans and the shuffles the inner and anti joins share.
+    p, _ = parse_id_values(persons, "person", "name")
+    l, _ = parse_id_values(locations, "location", "place")
+    return join_filled(p.select("id", "name"), l.select("id", "place"), "id", how, MISSING)
 
 
 def _inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:

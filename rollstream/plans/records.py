@@ -27,18 +27,18 @@ def _parsed(lines: DataFrame, fields_col: Column, make) -> DataFrame:
     return split.select(*lines.columns, F.inline(F.array(parsed)))
 
 
-def tag_id_value(lines: DataFrame, text: str = "line") -> DataFrame:
+def tag_id_value(lines: DataFrame, text: str = "line", value_name: str = "value") -> DataFrame:
     """``id,value`` lines: field 0 a strict integer id, field 1 kept exactly.
 
-    Adds ``id INT``, ``value STRING`` and ``reason``.  Fields past the second
-    are ignored and never split.
+    Adds ``id INT``, the text field as ``value_name`` and ``reason``.  Fields
+    past the second are ignored and never split.
     """
 
     def make(parts: Column) -> Column:
         id_ = strict_int(F.get(parts, 0))
         return F.struct(
             id_.alias("id"),
-            F.get(parts, 1).alias("value"),
+            F.get(parts, 1).alias(value_name),
             F.when(F.size(parts) < 2, F.lit("short"))
             .when(id_.isNull(), F.lit("bad_int"))
             .alias("reason"),

@@ -83,3 +83,10 @@ def test_hot_join_key_is_split(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_join_sides_are_shuffled_once(spark, small, no_broadcast):
+    plan = plan_text(people.person_location_join(spark, small))
+    # Person rows and location rows each once, plus the two distinct-id sides.
+    assert plan.count("- Exchange hashpartitioning") == 4
+    assert plan.count("ReusedExchange") == 2
