@@ -71,12 +71,15 @@ def tag_sales(lines: DataFrame, text: str = "line") -> DataFrame:
 
 def tag_integers(lines: DataFrame, text: str = "line") -> DataFrame:
     """One integer per line, the whole line strict: adds ``value INT`` and ``reason``."""
-    value = strict_int(F.col(text))
-    return lines.select(
-        "*",
-        value.alias("value"),
-        F.when(value.isNull(), F.lit("bad_int")).alias("reason"),
-    )
+
+    def make(line: Column) -> Column:
+        value = strict_int(line)
+        return F.struct(
+            value.alias("value"),
+            F.when(value.isNull(), F.lit("bad_int")).alias("reason"),
+        )
+
+    return _parsed(lines, F.col(text), make)
 
 
 def valid(tagged: DataFrame) -> DataFrame:
