@@ -7,7 +7,7 @@ out:
 
 1. Windows are dealt out by an anchor, the 50-byte string of lowest hash in
    them.  Equal windows have the same anchor at the same place.  One row
-   stands for all windows around an anchor.
+   stands for all windows of an anchor, which follow one another.
 2. Rows that share an anchor but not all text around it are split into blocks
    of 32 window starts.
 3. Blocks that share their common bytes but not all of them are split into
@@ -86,8 +86,10 @@ def around_anchors(text: bytes, length: int) -> Rows | None:
         width *= 2
     if width < wide:
         least = np.minimum(least[: width - wide], least[wide - width :])
-    at = np.unique(least & ((np.uint64(1) << low) - np.uint64(1))).astype(np.int64)
-    return _rows(hashes, length, at, np.maximum(0, at - wide + 1), np.minimum(at, n - length), core[at])
+    anchor = (least & ((np.uint64(1) << low) - np.uint64(1))).astype(np.int64)
+    first = np.flatnonzero(np.diff(anchor, prepend=-1))
+    at = anchor[first]
+    return _rows(hashes, length, at, first, np.append(first[1:], len(anchor)) - 1, core[at])
 
 
 def _blocks(text: bytes, length: int, at: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[Rows, np.ndarray]:
@@ -110,8 +112,7 @@ def _windows(text: bytes, length: int, at: np.ndarray, first: np.ndarray, last:
     hashes, sizes = RollingHash(text), last - first + 1
     which = np.repeat(np.arange(len(at)), sizes)
     start = np.arange(len(which)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + first[which]
-    # A window may be asked for by several anchors; its distance keeps them apart.
-    whole = mix(hashes.part(start, start + length) + (at[which] - start).astype(np.uint64)).view(np.int64)
+    whole = hashes.part(start, start + length).view(np.int64)
     return {"at": at[which], "first": start, "last": start, "core": whole, "span": whole}, which
 
 
@@ -153,10 +154,14 @@ def _next_pass(texts: DataFrame, open_: DataFrame, split: Callable, length: int)
     return texts.join(beside(asked), KEY).select(*KEY, "text", "at", "first", "last", "weight").mapInPandas(run, ROW)
 
 
+def _repeated_cores(rows: DataFrame) -> DataFrame:
+    again = rows.groupBy("core").agg(F.sum("weight").alias("n")).filter("n > 1").select("core")
+    return rows.join(again, "core")
+
+
 def _sorted(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows whose windows are all repeated, and those to look at more closely."""
-    again = rows.groupBy("core").agg(F.sum("weight").alias("n")).filter("n > 1").select("core")
-    live = saved(rows.join(again, "core"), "repeated-cores")
+    live = saved(_repeated_cores(rows), "repeated-cores")
     groups = live.groupBy("core", "span").agg(
         F.sum("weight").alias("n"), F.min(F.struct(*KEY, "at", "first", "last")).alias("row")
     )
@@ -169,11 +174,10 @@ def _sorted(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """Window starts, as first and last, of all repeated windows in rows of id, text_key and text."""
-    found, open_ = _sorted(saved(_first_pass(texts, length), "anchors"))
-    for split in (_blocks, _windows):
-        repeated, open_ = _sorted(saved(_next_pass(texts, saved(open_, "open"), split, length), "suffixes"))
-        found = found.union(repeated)
-    return found
+    wide, open_ = _sorted(saved(_first_pass(texts, length), "anchors"))
+    blocks, open_ = _sorted(saved(_next_pass(texts, open_, _blocks, length), "blocks"))
+    windows = saved(_next_pass(texts, open_, _windows, length), "windows").select(*KEY, "first", "last", "core", "weight")
+    return wide.union(blocks).union(_repeated_cores(windows).select(*KEY, "first", "last"))
 
 
 def _cut(text: bytes, first, last, length: int) -> tuple[bytes, int]:
