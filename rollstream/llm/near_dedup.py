@@ -6,9 +6,9 @@
    each key's group all are first compared with the smallest id, on their full
    sets.  A group of n near copies takes n - 1 comparisons, not n * n.
 3. What may be missing are links between members that are not in one component
-   yet.  The distance 1 - similarity obeys the triangle inequality, so members
-   whose distances from the smallest id differ by more than the threshold
-   cannot be linked.  The remaining pairs are compared as well.
+   yet.  A bitmap of each set, in which every shingle flips one bit, rules out
+   most of them: two bitmaps differ in no more bits than the sets differ in
+   shingles.  The remaining pairs are compared as well.
 """
 
 from __future__ import annotations
@@ -26,6 +26,15 @@ from rollstream.llm.tables import beside, documents, saved
 from rollstream.llm.wordpiece import blocks
 
 BLOCK_BYTES = 1_000_000
+#: 64-bit words of a set's parity bitmap.
+PARITY_WORDS = 32
+
+
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap in which each shingle flips one bit."""
+    bits = 64 * PARITY_WORDS
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def _sets(docs: DataFrame, width: int) -> DataFrame:
@@ -59,10 +68,11 @@ def _signed(docs: DataFrame, width: int) -> DataFrame:
                     "sum1": [s.sum(dtype=np.uint64).astype(np.int64) for s in sets],
                     "sum2": [mix(s).sum(dtype=np.uint64).astype(np.int64) for s in sets],
                     "keys": [next(keys) if len(s) else None for s in sets],
+                    "parity": [parity_bits(s) for s in sets],
                 })
                 at += len(block)
 
-    schema = "doc_id bigint, n_shingles bigint, sum1 bigint, sum2 bigint, keys array<bigint>"
+    schema = "doc_id bigint, n_shingles bigint, sum1 bigint, sum2 bigint, keys array<bigint>, parity array<bigint>"
     return docs.select("doc_id", "text").mapInPandas(run, schema)
 
 
@@ -102,19 +112,21 @@ def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     found = compared.filter(is_link).select("a", "b")
     parts = connected(found)
 
-    distance = compared.select(F.col("a").alias("least"), F.col("b").alias("id"), (1 - F.col("n") / F.col("of")).alias("distance"))
-    placed = (
-        shared.filter("n > 2 and id <> least")
-        .join(distance, ["least", "id"])
-        .join(parts, "id", "left")
-        .select("key", "id", "distance", F.coalesce("component", "id").alias("component"))
-    )
+    placed = shared.filter("n > 2 and id <> least").join(parts, "id", "left")
+    placed = placed.select("key", "id", F.coalesce("component", "id").alias("component"))
     # Only groups that hold several components can miss a link.
     split = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y")
-    open_ = saved(placed.join(split.select("key"), "key"), "open-groups")
+    sketches = members.select("id", "n_shingles", "parity")
+    open_ = saved(placed.join(split.select("key"), "key").join(sketches, "id"), "open-groups")
     left, right = open_.alias("l"), open_.alias("r")
-    near = F.abs(F.col("l.distance") - F.col("r.distance")) <= 1 - percent / 100 + 1e-9
     apart = (F.col("l.id") < F.col("r.id")) & (F.col("l.component") != F.col("r.component"))
+    differing = sum(
+        (F.bit_count(F.get("l.parity", F.lit(i)).bitwiseXOR(F.get("r.parity", F.lit(i)))) for i in range(PARITY_WORDS)),
+        F.lit(0),
+    )
+    # Linked sets of sizes m and n differ in at most (m + n) * (1 - p) / (1 + p) shingles.
+    sizes = F.col("l.n_shingles") + F.col("r.n_shingles")
+    near = F.lit(100 + percent) * differing <= F.lit(100 - percent) * sizes
     rest = (
         left.join(right, (F.col("l.key") == F.col("r.key")) & apart & near)
         .select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
