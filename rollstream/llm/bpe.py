@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollstream.llm.pieces import ChunkEncoder, encode_by_piece
+from rollstream.llm.pieces import ChunkEncoder
 from rollstream.llm.tables import documents, tokenizer_file
 from rollstream.llm.wordpiece import rank_file_tokens
 
@@ -77,7 +77,7 @@ class BytePairEncoder:
         self.ids = {t: i for i, t in enumerate(tokens)}
         self.byte_ids = np.array([self.ids[bytes([b])] for b in range(256)], dtype=np.int32)
         self.table = PairTable(tokens)
-        self.chunks = ChunkEncoder(encode_by_piece(self.encode_pieces))
+        self.chunks = ChunkEncoder(self.encode_pieces)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         return self.chunks.encode(texts)

@@ -8,6 +8,7 @@ chunks occur again and again.
 
 from __future__ import annotations
 
+import gc
 import re
 from collections import deque
 from collections.abc import Callable
@@ -42,27 +43,57 @@ class _Cache(dict):
         return found
 
 
+def _key(exact: str) -> str:
+    return exact[1:] if exact[:1] == " " and len(exact) > 1 and not (exact[1].isspace() or exact[-1].isspace()) else " " + exact
+
+
+def _split(chunk: str) -> list[str]:
+    """Matches of the split pattern; a single word is one, which is quick to see."""
+    if chunk[1:].isalpha() and (chunk[0] == " " or chunk[0].isalpha()):
+        return [chunk]
+    return split_pieces(chunk)
+
+
 class ChunkEncoder:
-    """Ids of texts, given a function that encodes a list of distinct chunks.
+    """Ids of texts, given a function that encodes a list of distinct pieces.
 
     The cache is bounded: when ``most`` chunks are held, those not used since
     the last such moment are dropped.
     """
 
-    def __init__(self, encode_chunks: Callable[[list[str]], list[bytes]], most: int = 500_000):
-        self.encode_chunks = encode_chunks
+    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], most: int = 500_000):
+        self.encode_pieces = encode_pieces
         self.most = most
         self.cache = _Cache({})
 
     def _look_up(self, split: list[list[str]]) -> None:
+        cache = self.cache
         for keys in split:
-            deque(map(self.cache.__getitem__, keys), maxlen=0)
-        missing, self.cache.missing = self.cache.missing, []
-        chunks = [k[1:] if k[:1] == " " else " " + k for k in missing]
-        self.cache.update(zip(missing, self.encode_chunks(chunks)))
+            deque(map(cache.__getitem__, keys), maxlen=0)
+        missing, cache.missing = cache.missing, []
+        chunks = [_split(k[1:] if k[:1] == " " else " " + k) for k in missing]
+        ids = {}
+        for piece in set().union(*chunks):
+            key = _key(piece)
+            ids[piece] = cache.get(key) or cache.older.get(key)
+        new = [piece for piece, known in ids.items() if known is None]
+        ids.update(zip(new, self.encode_pieces(new)))
+        cache.update(
+            (key, ids[c[0]] if len(c) == 1 else b"".join(map(ids.__getitem__, c))) for key, c in zip(missing, chunks)
+        )
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """uint32 ids of each text."""
+        # Strings and lists without cycles: looking for some takes a fifth of the time.
+        collecting = gc.isenabled()
+        gc.disable()
+        try:
+            return self._encode(texts)
+        finally:
+            if collecting:
+                gc.enable()
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
         split = []
         for text in texts:
             keys = text.split(" ")
@@ -84,15 +115,3 @@ class ChunkEncoder:
         if len(self.cache) > self.most:
             self.cache = _Cache(dict(self.cache))
         return [np.frombuffer(b, dtype="<u4") for b in out]
-
-
-def encode_by_piece(encode_pieces: Callable[[list[str]], list[bytes]]) -> Callable[[list[str]], list[bytes]]:
-    """A chunk encoder from one for single matches of the split pattern."""
-
-    def encode(chunks: list[str]) -> list[bytes]:
-        split = [split_pieces(c) for c in chunks]
-        distinct = list(set().union(*split)) if split else []
-        ids = dict(zip(distinct, encode_pieces(distinct)))
-        return [ids[p[0]] if len(p) == 1 else b"".join(map(ids.__getitem__, p)) for p in split]
-
-    return encode

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollstream.llm.huffman import Codebook, code_lengths
-from rollstream.llm.pieces import ChunkEncoder, encode_by_piece
+from rollstream.llm.pieces import ChunkEncoder
 from rollstream.llm.tables import documents, tokenizer_file
 from rollstream.workspace import scratch_dir
 
@@ -53,15 +53,20 @@ def library_encoder(content: bytes) -> ChunkEncoder:
     if key not in _encoders:
         from tokenizers import Tokenizer
 
-        model = Tokenizer.from_str(content.decode()).model
-        names = _byte_names()
+        library = Tokenizer.from_str(content.decode())
+        model, names = library.model, _byte_names()
+        stored = [i.to_bytes(4, "little") for i in range(library.get_vocab_size())]
 
         def encode_pieces(pieces: list[str]) -> list[bytes]:
-            visible = (p.encode().decode("latin-1").translate(names) for p in pieces)
-            return [b"".join([t.id.to_bytes(4, "little") for t in model.tokenize(v)]) for v in visible]
+            # Of printable ASCII only the space has another name.
+            visible = (
+                p.replace(" ", names[0x20]) if p.isascii() and p.isprintable() else p.encode().decode("latin-1").translate(names)
+                for p in pieces
+            )
+            return [b"".join([stored[t.id] for t in model.tokenize(v)]) for v in visible]
 
         _encoders.clear()
-        _encoders[key] = ChunkEncoder(encode_by_piece(encode_pieces))
+        _encoders[key] = ChunkEncoder(encode_pieces)
     return _encoders[key]
 
 
@@ -91,8 +96,10 @@ def _ids(data: bytes, small: bool) -> np.ndarray:
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     total = np.zeros(0, dtype=np.int64)
     for batch in batches:
-        for data, small in zip(batch["ids"], batch["small"]):
-            counts = np.bincount(_ids(data, small), minlength=len(total))
+        for at in range(0, len(batch), 100):
+            some = batch.iloc[at : at + 100]
+            ids = np.concatenate([_ids(d, s) for d, s in zip(some["ids"], some["small"])])
+            counts = np.bincount(ids, minlength=len(total))
             counts[: len(total)] += total
             total = counts
     used = np.flatnonzero(total)
