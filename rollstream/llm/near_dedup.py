@@ -116,7 +116,7 @@ def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     placed = placed.select("key", "id", F.coalesce("component", "id").alias("component"))
     # Only groups that hold several components can miss a link.
     split = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y")
-    sketches = members.select("id", "n_shingles", "parity")
+    sketches = members.select("id", "n_shingles", "parity", "keys")
     open_ = saved(placed.join(split.select("key"), "key").join(sketches, "id"), "open-groups")
     left, right = open_.alias("l"), open_.alias("r")
     apart = (F.col("l.id") < F.col("r.id")) & (F.col("l.component") != F.col("r.component"))
@@ -127,8 +127,10 @@ def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     # Linked sets of sizes m and n differ in at most (m + n) * (1 - p) / (1 + p) shingles.
     sizes = F.col("l.n_shingles") + F.col("r.n_shingles")
     near = F.lit(100 + percent) * differing <= F.lit(100 - percent) * sizes
+    # A pair with several keys in common is made once, by the least of them.
+    once = F.col("l.key") == F.array_min(F.array_intersect("l.keys", "r.keys"))
     rest = (
-        left.join(right, (F.col("l.key") == F.col("r.key")) & apart & near)
+        left.join(right, (F.col("l.key") == F.col("r.key")) & apart & near & once)
         .select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
         .distinct()
     )
