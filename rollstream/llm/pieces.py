@@ -61,7 +61,7 @@ class ChunkEncoder:
     the last such moment are dropped.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], most: int = 500_000):
+    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], most: int = 150_000):
         self.encode_pieces = encode_pieces
         self.most = most
         self.cache = _Cache({})
