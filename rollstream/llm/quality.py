@@ -23,10 +23,10 @@ from rollstream.llm.words import BLANKS, let, words
 #: Signals in thousandths: symbols per word character, exclamation marks per
 #: word, repeated lines per line with a word, repeated words per word.
 SIGNALS = {
-    "symbols": F.lit(1000) * F.col("n_symbols") / F.greatest("word_chars", F.lit(1)),
-    "shouts": F.lit(1000) * F.col("n_shouts") / F.greatest("n_words", F.lit(1)),
-    "lines": F.lit(1000) * F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
-    "repeats": F.lit(1000) * F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)),
+    "symbols": "1000 * n_symbols / greatest(word_chars, 1)",
+    "shouts": "1000 * n_shouts / greatest(n_words, 1)",
+    "lines": "1000 * n_dup_lines / greatest(n_lines, 1)",
+    "repeats": "1000 * n_repeat_words / greatest(n_words, 1)",
 }
 
 
@@ -170,7 +170,7 @@ def with_signals(docs: DataFrame, risk: QualityRisk) -> DataFrame:
     """doc_id, stratum, the counts and the signals of every document."""
     counted = docs.select("doc_id", stratum(F.col("lang"), risk).alias("stratum"), text_signals(F.col("text")).alias("__s"))
     flat = counted.select("doc_id", "stratum", "__s.*")
-    return flat.select("*", *[value.alias(name) for name, value in SIGNALS.items()])
+    return flat.select("*", *[F.expr(value).alias(name) for name, value in SIGNALS.items()])
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame, risk: QualityRisk = QualityRisk()) -> DataFrame:
@@ -207,12 +207,12 @@ def good_documents(docs: DataFrame, labels: DataFrame, risk: QualityRisk = Quali
     measured = known.select(
         "quality", stratum(F.col("lang"), risk).alias("stratum"), text_signals(F.col("text")).alias("__s")
     ).select("quality", "stratum", "__s.*")
-    labelled = measured.filter(~base_failed()).select("quality", "stratum", *[v.alias(s) for s, v in SIGNALS.items()])
+    labelled = measured.filter(~base_failed()).select("quality", "stratum", *[F.expr(v).alias(s) for s, v in SIGNALS.items()])
     verdict = rejected(certified_cutoffs(labelled, risk))
     rows = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("__row"),
         stratum(F.col("lang"), risk).alias("stratum"),
         text_signals(F.col("text")).alias("__s"),
     ).select("__row", "stratum", "__s.*")
-    judged = rows.select("__row", "stratum", base_failed().alias("__failed"), *[v.alias(s) for s, v in SIGNALS.items()])
+    judged = rows.select("__row", "stratum", base_failed().alias("__failed"), *[F.expr(v).alias(s) for s, v in SIGNALS.items()])
     return judged.filter(~F.col("__failed") & ~verdict).select("__row.*")
