@@ -100,20 +100,28 @@ def decode_utf8(raw: Column | str) -> Column:
 JSON_OBJECT_SHAPE = r"(?s)\A[ \t\n\r]*\{.*\}[ \t\n\r]*\z"
 
 
-def is_json_object(text: Column | str) -> Column:
-    """True when the text is exactly one well-formed JSON object.
+# Follows the message inside a wrapper object.  It is read only if the message
+# ends where its own value ends; the name is one that no message uses.
+JSON_END = "end of the wrapped message 7f3a9c"
+CORRUPT = "_malformed_json"
+
+
+def _strict_json(text: Column, fields: str) -> tuple[Column, Column]:
+    """``text`` parsed as an object with ``fields``, and whether it is exactly one JSON object.
 
-    Spark's JSON readers stop after the first value and ignore what follows,
-    so the shape check rejects trailing content such as ``{"a":1} x``.
+    Spark's JSON readers stop after the first value, so ``{"a":1} x`` or
+    ``{"a":1}}`` would pass on their own.
     """
-    t = _col(text)
-    corrupt = "_malformed_json"
-    parsed = F.from_json(t, f"`{corrupt}` STRING", {"columnNameOfCorruptRecord": corrupt})
-    return (
-        F.coalesce(t.rlike(JSON_OBJECT_SHAPE), F.lit(False))
-        & F.json_object_keys(t).isNotNull()
-        & parsed[corrupt].isNull()
-    )
+    wrapped = F.concat(F.lit('{"message":'), text, F.lit(f',"{JSON_END}":1}}'))
+    schema = f"message STRUCT<{fields}>, `{JSON_END}` INT, `{CORRUPT}` STRING"
+    parsed = F.from_json(wrapped, schema, {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"})
+    whole = text.rlike(JSON_OBJECT_SHAPE) & parsed[CORRUPT].isNull() & (parsed[JSON_END] == 1)
+    return parsed["message"], F.coalesce(whole, F.lit(False))
+
+
+def is_json_object(text: Column | str) -> Column:
+    """True when the text is exactly one well-formed JSON object."""
+    return _strict_json(_col(text), "`_` STRING")[1]
 
 
 def json_top_level_field(text: Column | str, field: str) -> Column:
@@ -130,18 +138,8 @@ def json_top_level_field(text: Column | str, field: str) -> Column:
       object or array its JSON text.
     """
     t = _col(text)
-    corrupt = "_malformed_json"
-    parsed = F.from_json(
-        t,
-        f"`{field}` STRING, `{corrupt}` STRING",
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt},
-    )
-    keys = F.json_object_keys(t)
-    present = (
-        is_json_object(t)
-        & parsed[corrupt].isNull()
-        & F.array_contains(keys, F.lit(field))
-    )
+    parsed, whole = _strict_json(t, f"`{field}` STRING")
+    present = whole & F.coalesce(F.array_contains(F.json_object_keys(t), F.lit(field)), F.lit(False))
     # Spark re-renders numbers through a double (1.50 -> 1.5); recover the
     # number's own text from the source when the parsed field is numeric.
     quoted = re.escape(field)

@@ -26,7 +26,7 @@ def run_to_changelog(
     stream: DataFrame,
     purpose: str,
     output_mode: str = "append",
-    timeout_s: float = 3600.0,
+    timeout_s: float | None = None,
     transform=None,
     schema: StructType | None = None,
 ) -> tuple[DataFrame, str]:

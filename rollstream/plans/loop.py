@@ -46,7 +46,8 @@ def _step(target: int):
 
 def _describe(frontier: DataFrame) -> str:
     sample = frontier.select("seed_id", "value").limit(5).collect()
-    return "seeds " + ", ".join(f"{r.seed_id} (value {r.value})" for r in sample)
+    named = ", ".join(f"{r.seed_id} (value {r.value})" for r in sample)
+    return f"{frontier.count()} seeds, among them {named}"
 
 
 def count_up(seeds: DataFrame, target: int = TARGET, rounds_per_stage: int = 64) -> DataFrame:

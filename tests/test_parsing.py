@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rollstream.functions.parsing import field_count, fields, java_split, json_top_level_field, strict_int
+from rollstream.functions.parsing import field_count, fields, is_json_object, java_split, json_top_level_field, strict_int
 from rollstream.functions.text import delimited_line, tuple_line
 
 
@@ -122,3 +122,14 @@ def test_split_and_int_match_python(spark, values):
         assert r.words == python_fields(v, " ")
         assert r.n == len(python_fields(v, ","))
         assert r.i == python_int(v)
+
+
+def test_text_after_or_around_an_object_is_malformed(spark):
+    # Messages made up for this test.
+    bad = ["{'name':'x'}", '{"name":"a"}}', '{"name":"a"}{"name":"b"}', '{"name":"a"} junk {}', '["name"]', ""]
+    good = ['{"name":"a"}', ' {"name":"a","x":{"name":1}} ', '{"name":null}']
+    rows = spark.createDataFrame([(t,) for t in bad + good], "t string")
+    field = json_top_level_field("t", "name")["present"]
+    found = {r[0]: (r[1], r[2]) for r in rows.select("t", field, is_json_object("t")).collect()}
+    assert all(found[t] == (False, False) for t in bad)
+    assert all(found[t] == (True, True) for t in good)
