@@ -47,7 +47,7 @@ def _step(target: int):
 def _describe(frontier: DataFrame) -> str:
     sample = frontier.select("seed_id", "value").limit(5).collect()
     named = ", ".join(f"{r.seed_id} (value {r.value})" for r in sample)
-    return f"{frontier.count()} seeds, among them {named}"
+    return f"seeds {named}; {frontier.count()} in all"
 
 
 def count_up(seeds: DataFrame, target: int = TARGET, rounds_per_stage: int = 64) -> DataFrame:
