@@ -10,16 +10,13 @@ by key would put every row of a hot key into a single task, so the frame is
 split in two:
 
 1. Rows are bucketed by ranges of ``order`` and a window partitioned by
-   (key, bucket) computes running values inside each bucket.  That window
-   also yields each bucket's totals (its last row).
-2. The bucket totals (at most one row per key and bucket) get an exclusive
-   running prefix per key, and are joined back on (key, bucket).
+   (key, bucket) computes running values inside each bucket.
+2. A plain ``groupBy`` gives each bucket's totals, combined on the map side.
+   They get an exclusive running prefix per key and are joined back on
+   (key, bucket).
 
 Each task then holds at most one bucket of one key, and the per-key step
-handles one row per bucket.  Both windows share the exchange of step 1, and
-the join reuses its partitioning, so the rows are shuffled once.  For that
-reuse, pass only the columns the output needs: both branches must read the
-same columns.
+handles one row per bucket.  The rows are shuffled and sorted once.
 """
 
 from __future__ import annotations
@@ -116,26 +113,27 @@ def _ranked(a: Agg, order: Sequence[str]) -> Column:
     return F.when(v.isNotNull(), F.struct(v.alias("v"), *ords, payload))
 
 
-def _running(a: Agg, order: Sequence[str], w: Window) -> Column:
+def _aggregate(a: Agg, order: Sequence[str]) -> Column:
     if a.kind == "count":
-        return F.count(F.lit(1)).over(w)
+        return F.count(F.lit(1))
     if a.kind == "sum":
-        return F.sum(a.value).over(w)
+        return F.sum(a.value)
     if a.kind == "min":
-        return F.min(a.value).over(w)
+        return F.min(a.value)
     if a.kind == "max":
-        return F.max(a.value).over(w)
+        return F.max(a.value)
     if a.kind in ("min_by", "first"):
-        return F.min(_ranked(a, order)).over(w)
-    return F.max(_ranked(a, order)).over(w)
+        return F.min(_ranked(a, order))
+    return F.max(_ranked(a, order))
 
 
-def _prefix(a: Agg, c: Column, w: Window) -> Column:
+def _merged(a: Agg, c: Column) -> Column:
+    """One value from the partial values ``c`` of several buckets."""
     if a.kind in ("count", "sum"):
-        return F.sum(c).over(w)
+        return F.sum(c)
     if a.kind in ("min", "min_by", "first"):
-        return F.min(c).over(w)
-    return F.max(c).over(w)
+        return F.min(c)
+    return F.max(c)
 
 
 def _combine(a: Agg, before: Column, here: Column) -> Column:
@@ -158,6 +156,75 @@ def _finish(a: Agg, c: Column) -> list[Column]:
     return [c.alias(a.alias)]
 
 
+class Buckets:
+    """Rows of ``df`` with encoded keys and bucket columns, ready for running values.
+
+    ``rows`` holds them, ``totals()`` one row per key and bucket, and
+    ``running(totals)`` the running values given such totals.  Totals of
+    earlier data may be added to them as long as their buckets come first.
+    """
+
+    def __init__(self, df: DataFrame, keys: Sequence[str], order: Sequence[str], aggs: Sequence[Agg], bucket: Sequence[Column]):
+        self.df, self.keys, self.order, self.aggs = df, list(keys), list(order), list(aggs)
+        # Keys are encoded as (value with a default, is-null flag) so that plain
+        # equality joins them back, nulls included.
+        self.types = {f.name: f.dataType for f in df.schema.fields}
+        self.values = [f"__kv{i}" for i in range(len(self.keys))]
+        self.flags = [f"__kn{i}" for i in range(len(self.keys))]
+        self.buckets = [f"__bucket{i}" for i in range(len(bucket))]
+        self.part = self.values + self.flags + self.buckets
+        self.partial = [f"__local{i}" for i in range(len(self.aggs))]
+        self.rows = df.select(
+            *[c for c in df.columns if c not in self.keys],
+            *[F.coalesce(F.col(k), _default(self.types[k])).alias(v) for k, v in zip(self.keys, self.values)],
+            *[F.col(k).isNull().alias(n) for k, n in zip(self.keys, self.flags)],
+            *[F.coalesce(b.cast("bigint"), F.lit(0).cast("bigint")).alias(n) for b, n in zip(bucket, self.buckets)],
+        )
+
+    def totals(self) -> DataFrame:
+        return self.rows.groupBy(*self.part).agg(
+            *[_aggregate(a, self.order).alias(n) for a, n in zip(self.aggs, self.partial)]
+        )
+
+    def folded(self, totals: DataFrame) -> DataFrame:
+        """``totals`` with one row per key, in a bucket before all others."""
+        merged = totals.groupBy(*self.values, *self.flags).agg(
+            *[_merged(a, F.col(n)).alias(n) for a, n in zip(self.aggs, self.partial)]
+        )
+        first = [F.lit(-1).cast("bigint").alias(b) for b in self.buckets]
+        return merged.select(*self.values, *self.flags, *first, *self.partial)
+
+    def running(self, totals: DataFrame) -> DataFrame:
+        """The columns of ``df`` and the running values of each row."""
+        so_far = Window.partitionBy(*self.part).orderBy(*self.order).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
+        )
+        local = self.rows.select(
+            "*", *[_aggregate(a, self.order).over(so_far).alias(n) for a, n in zip(self.aggs, self.partial)]
+        )
+        by_key = Window.partitionBy(*self.values, *self.flags).orderBy(*self.buckets)
+        earlier = by_key.rowsBetween(Window.unboundedPreceding, -1)
+        before = [f"__before{i}" for i in range(len(self.aggs))]
+        prefix = totals.select(
+            *[F.col(p).alias(f"__p_{p}") for p in self.part],
+            *[_merged(a, F.col(n)).over(earlier).alias(b) for a, n, b in zip(self.aggs, self.partial, before)],
+        )
+        joined = local.join(prefix, [F.col(p) == F.col(f"__p_{p}") for p in self.part])
+        own = {
+            k: F.when(F.col(n), F.lit(None).cast(self.types[k])).otherwise(F.col(v)).alias(k)
+            for k, v, n in zip(self.keys, self.values, self.flags)
+        }
+        found = [c for a, n, b in zip(self.aggs, self.partial, before) for c in _finish(a, _combine(a, F.col(b), F.col(n)))]
+        return joined.select(*[own.get(c, F.col(c)) for c in self.df.columns], *found)
+
+
+def order_buckets(order: Sequence[str], bucket_width: int = DEFAULT_BUCKET_WIDTH) -> list[Column]:
+    """Ranges of ``bucket_width`` values of a single order column."""
+    if len(order) != 1:
+        raise ValueError("give bucket expressions for a multi-column order")
+    return [F.floor(F.col(order[0]) / F.lit(bucket_width))]
+
+
 def rolling(
     df: DataFrame,
     keys: Sequence[str],
@@ -177,82 +244,10 @@ def rolling(
 
     Returns the input columns plus the aggregate columns.
     """
-    keys = list(keys)
-    order = list(order)
     if bucket is None:
-        if len(order) != 1:
-            raise ValueError("give bucket expressions for a multi-column order")
-        bucket = [F.floor(F.col(order[0]) / F.lit(bucket_width))]
-    bnames = [f"__bucket{i}" for i in range(len(bucket))]
-    # Keys are encoded as (value with a default, is-null flag) so that plain
-    # equality joins them back, nulls included, on exactly the columns the
-    # bucket window is partitioned by: the join then reuses that partitioning
-    # and both branches read the same shuffled rows.
-    types = {f.name: f.dataType for f in df.schema.fields}
-    kv = [f"__kv{i}" for i in range(len(keys))]
-    kn = [f"__kn{i}" for i in range(len(keys))]
-    encoded = [F.coalesce(F.col(k), _default(types[k])).alias(v) for k, v in zip(keys, kv)]
-    flags = [F.col(k).isNull().alias(n) for k, n in zip(keys, kn)]
-    rest = [c for c in df.columns if c not in keys]
-    base = df.select(
-        *rest,
-        *encoded,
-        *flags,
-        # Declared non-null so no inferred null filter makes the branches differ.
-        *[F.coalesce(b.cast("bigint"), F.lit(0).cast("bigint")).alias(n) for b, n in zip(bucket, bnames)],
-    )
-    enc_keys = kv + kn
-    part = enc_keys + bnames
-
-    w_run = Window.partitionBy(*part).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    w_all = Window.partitionBy(*part).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing
-    )
-    local_names = [f"__local{i}" for i in range(len(aggs))]
-    local = base.select(
-        "*",
-        *[_running(a, order, w_run).alias(n) for a, n in zip(aggs, local_names)],
-        F.count(F.lit(1)).over(w_run).alias("__pos"),
-        F.count(F.lit(1)).over(w_all).alias("__size"),
-    )
-
-    # One row per (key, bucket): the bucket's last row carries its totals.
-    totals = local.filter(F.col("__pos") == F.col("__size")).select(*part, *local_names)
-    w_before = Window.partitionBy(*enc_keys).orderBy(*bnames).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    w_key = Window.partitionBy(*enc_keys).orderBy(*bnames).rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing
-    )
-    before_names = [f"__before{i}" for i in range(len(aggs))]
-    prefix_cols = []
-    for a, ln, bn in zip(aggs, local_names, before_names):
-        w = w_key if a.kind == "first" else w_before
-        prefix_cols.append(_prefix(a, F.col(ln), w).alias(bn))
-    prefix = totals.select(*[F.col(p).alias(f"__p_{p}") for p in part], *prefix_cols)
-
-    cond = None
-    for p in part:
-        c = F.col(p) == F.col(f"__p_{p}")
-        cond = c if cond is None else cond & c
-    joined = local.join(prefix, cond, "inner")
-
-    out_cols = []
-    for c in df.columns:
-        if c in keys:
-            i = keys.index(c)
-            out_cols.append(
-                F.when(F.col(kn[i]), F.lit(None).cast(types[c])).otherwise(F.col(kv[i])).alias(c)
-            )
-        else:
-            out_cols.append(F.col(c))
-    for a, ln, bn in zip(aggs, local_names, before_names):
-        # Every local value is used (``first`` included, where the key-wide
-        # value already wins), so both branches compute the same window input.
-        out_cols.extend(_finish(a, _combine(a, F.col(bn), F.col(ln))))
-    return joined.select(*out_cols)
+        bucket = order_buckets(order, bucket_width)
+    buckets = Buckets(df, keys, order, aggs, bucket)
+    return buckets.running(buckets.totals())
 
 
 def _default(t: DataType) -> Column:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rollstream.sources.tables import read_table, stream_table, table_path
@@ -46,3 +49,14 @@ def run_to_changelog(
     # An input with no rows publishes no batch; the log is then empty.
     make_dirs(spark, log)
     return read_changelog(spark, log, schema), root
+
+
+def run_started(
+    spark: SparkSession, start: Callable[[str, str], StreamingQuery], schema: str, purpose: str
+) -> DataFrame:
+    """The changelog of a job that ``start(changelog, checkpoint)`` starts, once it has caught up."""
+    root = scratch_dir(spark, purpose)
+    log = f"{root}/changelog"
+    run_until_caught_up(start(log, f"{root}/checkpoint"))
+    make_dirs(spark, log)
+    return read_changelog(spark, log, StructType.fromDDL(schema))

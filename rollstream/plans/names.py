@@ -20,10 +20,10 @@ from pyspark.sql.streaming import StreamingQuery
 from rollstream.functions.text import delimited_line
 from rollstream.operators import aggregates as agg
 from rollstream.operators.filters import filter_prefix
-from rollstream.plans._io import load, load_stream, run_to_changelog
+from rollstream.plans._io import load, load_stream, run_started, run_to_changelog
 from rollstream.sources.tables import NAME_LINES, read_lines, stream_table
 from rollstream.streaming.changelog import latest_per_key, publish_changelog
-from rollstream.streaming.rolling_state import rolling_count_stream
+from rollstream.streaming.running import publish_running
 
 PREFIX = "N"
 
@@ -92,10 +92,14 @@ def write_name_count(
     return True
 
 
-def _running_stream(stream: DataFrame, prefix: str) -> DataFrame:
+def _publish_counts(
+    stream: DataFrame, changelog: str, checkpoint: str, trigger: dict | None = None, prefix: str = PREFIX
+) -> StreamingQuery:
     kept = filter_prefix(stream.select("line_id", "line"), "line", prefix)
-    out = rolling_count_stream(kept, "line", ["line_id"], "count")
-    return out.select("line_id", F.col("line").alias("name"), "count")
+    return publish_running(
+        kept, ["line"], ["line_id"], [agg.count("count")], changelog, checkpoint, trigger,
+        finish=lambda df: df.select("line_id", F.col("line").alias("name"), "count"),
+    )
 
 
 def _totals_stream(stream: DataFrame, prefix: str) -> DataFrame:
@@ -113,7 +117,7 @@ def start_live_name_count(
 ) -> StreamingQuery:
     """Stream name lines from a watched location; publish each running count."""
     stream = stream_table(spark, source, NAME_LINES, max_files_per_trigger)
-    return publish_changelog(_running_stream(stream, prefix), changelog, checkpoint, "append", trigger)
+    return _publish_counts(stream, changelog, checkpoint, trigger, prefix)
 
 
 def start_name_totals_stream(
@@ -147,7 +151,8 @@ def live_name_count(spark: SparkSession, base_dir: str) -> DataFrame:
     Returns every published changelog row: ``(line_id, name, count)``.
     """
     stream = load_stream(spark, base_dir, "name_lines", NAME_LINES)
-    log, _ = run_to_changelog(spark, _running_stream(stream, PREFIX), "live-name-count")
+    start = lambda log, checkpoint: _publish_counts(stream, log, checkpoint)
+    log = run_started(spark, start, "line_id BIGINT, name STRING, count BIGINT", "live-name-count")
     return log.select("line_id", "name", "count")
 
 

@@ -29,11 +29,11 @@ from pyspark.sql.streaming import StreamingQuery
 from rollstream.functions.text import tuple_line
 from rollstream.operators import aggregates as agg
 from rollstream.operators.routing import stack_lines
-from rollstream.plans._io import load, load_stream, run_to_changelog
+from rollstream.plans._io import load, load_stream, run_started, run_to_changelog
 from rollstream.plans.records import rejected, tag_sales, valid
 from rollstream.sources.tables import PROFIT_LINES, read_lines, stream_table
 from rollstream.streaming.changelog import latest_per_key, publish_changelog, start_quarantine
-from rollstream.streaming.rolling_state import rolling_stream
+from rollstream.streaming.running import publish_running
 
 # Valid sales rows as DuckDB SQL over a view `profit_lines`.
 PARSED_SALES_SQL = """
@@ -100,6 +100,11 @@ STATS_COLUMNS = [
     "first_category", "first_product", "min_by_seq", "max_by_seq",
 ]
 
+STATS_SCHEMA = (
+    "seq BIGINT, month STRING, sum_profit BIGINT, min_profit INT, max_profit INT, "
+    "first_category STRING, first_product STRING, min_by_seq BIGINT, max_by_seq BIGINT"
+)
+
 
 def parse_sales(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(valid, quarantine)``: ``(seq, month, category, product, profit)`` and
@@ -113,14 +118,14 @@ def parse_sales(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 SALE = ("seq", "category", "product", "profit")
 
 
-def _stats_aggs() -> list[agg.Agg]:
+def _stats_aggs(carry: tuple[str, ...] = SALE) -> list[agg.Agg]:
     return [
         agg.sum_of("profit", "sum_profit"),
         agg.min_of("profit", "min_profit"),
         agg.max_of("profit", "max_profit"),
         agg.first(("category", "product"), "first"),
-        agg.min_by("profit", SALE, "min_by"),
-        agg.max_by("profit", SALE, "max_by"),
+        agg.min_by("profit", carry, "min_by"),
+        agg.max_by("profit", carry, "max_by"),
     ]
 
 
@@ -141,7 +146,7 @@ def monthly_stats(
     sales: DataFrame, bucket_width: int = agg.DEFAULT_BUCKET_WIDTH, with_rows: bool = False
 ) -> DataFrame:
     """Running statistics per sale; ``with_rows`` adds the min/max sales' fields."""
-    out = agg.rolling(sales, ["month"], ["seq"], _stats_aggs(), bucket_width=bucket_width)
+    out = agg.rolling(sales, ["month"], ["seq"], _stats_aggs(SALE if with_rows else SALE[:1]), bucket_width=bucket_width)
     return _stats_columns(out, with_rows)
 
 
@@ -289,16 +294,31 @@ def write_profit_reduce(
 
 # ---------------------------------------------------------------- streams
 
-def _stats_stream(stream: DataFrame, with_rows: bool = False) -> DataFrame:
+def _publish_stats(
+    stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, text_outputs: bool = False
+) -> StreamingQuery:
+    def finish(df: DataFrame) -> DataFrame:
+        stats = _stats_columns(df, with_rows=True)
+        return stats_lines(stats) if text_outputs else stats
+
     good, _ = parse_sales(stream)
-    out = rolling_stream(good, ["month"], ["seq"], _stats_aggs())
-    return _stats_columns(out, with_rows)
+    return publish_running(
+        good, ["month"], ["seq"], _stats_aggs(), path, checkpoint, trigger, finish=finish, text_outputs=text_outputs
+    )
 
 
-def _average_stream(stream: DataFrame) -> DataFrame:
+def _publish_averages(
+    stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, text_outputs: bool = False
+) -> StreamingQuery:
+    def finish(df: DataFrame) -> DataFrame:
+        means = df.select("seq", "month", (F.col("s").cast("double") / F.col("n")).alias("avg_profit"))
+        return stack_lines(means, {"average": tuple_line("month", "avg_profit")}, keep=["seq"]) if text_outputs else means
+
     good, _ = parse_sales(stream)
-    out = rolling_stream(good, ["month"], ["seq"], [agg.sum_of("profit", "s"), agg.count("n")])
-    return out.select("seq", "month", (F.col("s").cast("double") / F.col("n")).alias("avg_profit"))
+    return publish_running(
+        good, ["month"], ["seq"], [agg.sum_of("profit", "s"), agg.count("n")],
+        path, checkpoint, trigger, finish=finish, text_outputs=text_outputs,
+    )
 
 
 def _totals_stream(stream: DataFrame) -> DataFrame:
@@ -316,7 +336,7 @@ def start_monthly_profit_stats(
     """Stream sales lines; append each sale's running statistics (with the
     min/max sales' fields for the five text outputs) to a changelog."""
     stream = stream_table(spark, source, PROFIT_LINES, max_files_per_trigger)
-    return publish_changelog(_stats_stream(stream, with_rows=True), changelog, checkpoint, "append", trigger)
+    return _publish_stats(stream, changelog, checkpoint, trigger)
 
 
 def start_monthly_profit_outputs(
@@ -330,10 +350,7 @@ def start_monthly_profit_outputs(
     """Stream sales lines; append the five text outputs of each micro-batch
     under ``output_path/batch_id=<n>/output=sum|min|minBy|max|maxBy``."""
     stream = stream_table(spark, source, PROFIT_LINES, max_files_per_trigger)
-    return publish_changelog(
-        _stats_stream(stream, with_rows=True), output_path, checkpoint, "append", trigger,
-        transform=stats_lines, text_outputs=True,
-    )
+    return _publish_stats(stream, output_path, checkpoint, trigger, text_outputs=True)
 
 
 def start_sales_quarantine(
@@ -347,10 +364,14 @@ def start_sales_quarantine(
 
 def start_average_profit(
     spark: SparkSession, source: str, changelog: str, checkpoint: str,
-    trigger: dict | None = None, max_files_per_trigger: int | None = None,
+    trigger: dict | None = None, max_files_per_trigger: int | None = None, text_outputs: bool = False,
 ) -> StreamingQuery:
+    """Stream sales lines; append each sale's running mean.
+
+    With ``text_outputs`` the rows are ``(month,avg_profit)`` lines under
+    ``changelog/batch_id=<n>/output=average``."""
     stream = stream_table(spark, source, PROFIT_LINES, max_files_per_trigger)
-    return publish_changelog(_average_stream(stream), changelog, checkpoint, "append", trigger)
+    return _publish_averages(stream, changelog, checkpoint, trigger, text_outputs)
 
 
 def start_month_totals(
@@ -364,13 +385,15 @@ def start_month_totals(
 
 def monthly_profit_stats_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     stream = load_stream(spark, base_dir, "profit_lines", PROFIT_LINES)
-    log, _ = run_to_changelog(spark, _stats_stream(stream), "monthly-profit-stats")
+    start = lambda log, checkpoint: _publish_stats(stream, log, checkpoint)
+    log = run_started(spark, start, STATS_SCHEMA, "monthly-profit-stats")
     return log.select(*STATS_COLUMNS)
 
 
 def average_profit_per_month_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     stream = load_stream(spark, base_dir, "profit_lines", PROFIT_LINES)
-    log, _ = run_to_changelog(spark, _average_stream(stream), "average-profit")
+    start = lambda log, checkpoint: _publish_averages(stream, log, checkpoint)
+    log = run_started(spark, start, "seq BIGINT, month STRING, avg_profit DOUBLE", "average-profit")
     return log.select("seq", "month", "avg_profit")
 
 

@@ -19,17 +19,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollstream.functions.parsing import decode_utf8, is_json_object, java_split, json_top_level_field
 from rollstream.operators import aggregates as agg
 from rollstream.operators.sketches import distinct_estimate, frequent_items
-from rollstream.plans._io import load, load_stream, run_to_changelog
+from rollstream.plans._io import load, load_stream, run_started, run_to_changelog
 from rollstream.sources.tables import TOPIC_MESSAGES
 from rollstream.streaming.changelog import latest_per_key, publish_changelog, start_quarantine
-from rollstream.streaming.rolling_state import rolling_count_stream
+from rollstream.streaming.running import publish_running
 
 WORD_TOPIC = "chatter"
 PROFILE_TOPIC = "profiles"
@@ -202,22 +202,14 @@ def json_name_count_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streams
 
-def _word_count_stream(records: DataFrame) -> DataFrame:
-    tokens = word_tokens_of(decode_messages(records, [WORD_TOPIC], False))
-    out = rolling_count_stream(tokens, "word", ["partition", "offset", "position"], "count")
-    return out.select("word", "count", "partition", "offset", "position")
+def _offset_buckets() -> list[Column]:
+    return [F.col("partition"), F.floor(F.col("offset") / F.lit(OFFSET_BUCKET))]
 
 
 def _word_totals_stream(records: DataFrame) -> DataFrame:
     return word_totals_of(word_tokens_of(decode_messages(records, [WORD_TOPIC], False)))
 
 
-def _name_count_stream(records: DataFrame) -> DataFrame:
-    names, _ = profile_names(decode_messages(records, [PROFILE_TOPIC], False))
-    out = rolling_count_stream(names, "name", ["partition", "offset"], "count")
-    return out.select("name", "count", "partition", "offset")
-
-
 def _name_totals_stream(records: DataFrame) -> DataFrame:
     names, _ = profile_names(decode_messages(records, [PROFILE_TOPIC], False))
     return names.groupBy("name").agg(F.count(F.lit(1)).alias("count"))
@@ -233,7 +225,12 @@ def start_topic_word_count(
     one changelog row per token.  The checkpoint holds the source offsets,
     the seen message ids and the per-word counts, so a restart on the same
     checkpoint continues the counts without loss or double counting."""
-    return publish_changelog(_word_count_stream(records), changelog, checkpoint, "append", trigger)
+    tokens = word_tokens_of(decode_messages(records, [WORD_TOPIC], False))
+    return publish_running(
+        tokens, ["word"], ["partition", "offset", "position"], [agg.count("count")],
+        changelog, checkpoint, trigger, _offset_buckets(),
+        lambda df: df.select("word", "count", "partition", "offset", "position"),
+    )
 
 
 def start_recoverable_topic_word_count(
@@ -254,7 +251,12 @@ def start_json_name_count(
     records: DataFrame, changelog: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Running counts of JSON profile names, one changelog row per message."""
-    return publish_changelog(_name_count_stream(records), changelog, checkpoint, "append", trigger)
+    names, _ = profile_names(decode_messages(records, [PROFILE_TOPIC], False))
+    return publish_running(
+        names, ["name"], ["partition", "offset"], [agg.count("count")],
+        changelog, checkpoint, trigger, _offset_buckets(),
+        lambda df: df.select("name", "count", "partition", "offset"),
+    )
 
 
 def start_recoverable_json_name_count(
@@ -284,15 +286,15 @@ def _stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def topic_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored messages streamed through the running word count: ``(word, count)``."""
-    log, _ = run_to_changelog(spark, _word_count_stream(_stream(spark, base_dir)), "topic-word-count")
+    start = lambda log, checkpoint: start_topic_word_count(_stream(spark, base_dir), log, checkpoint)
+    log = run_started(spark, start, "word STRING, count BIGINT", "topic-word-count")
     return log.select("word", "count")
 
 
 def recoverable_topic_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """The checkpointed word count, run until caught up: ``(word, count)``."""
-    log, _ = run_to_changelog(
-        spark, _word_count_stream(_stream(spark, base_dir)), "recoverable-word-count"
-    )
+    start = lambda log, checkpoint: start_topic_word_count(_stream(spark, base_dir), log, checkpoint)
+    log = run_started(spark, start, "word STRING, count BIGINT", "recoverable-word-count")
     return log.select("word", "count")
 
 
@@ -304,14 +306,14 @@ def topic_word_totals_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def json_name_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    log, _ = run_to_changelog(spark, _name_count_stream(_stream(spark, base_dir)), "json-name-count")
+    start = lambda log, checkpoint: start_json_name_count(_stream(spark, base_dir), log, checkpoint)
+    log = run_started(spark, start, "name STRING, count BIGINT", "json-name-count")
     return log.select("name", "count")
 
 
 def json_name_count_recoverable(spark: SparkSession, base_dir: str) -> DataFrame:
-    log, _ = run_to_changelog(
-        spark, _name_count_stream(_stream(spark, base_dir)), "json-name-count-recoverable"
-    )
+    start = lambda log, checkpoint: start_json_name_count(_stream(spark, base_dir), log, checkpoint)
+    log = run_started(spark, start, "name STRING, count BIGINT", "json-name-count-recoverable")
     return log.select("name", "count")
 
 

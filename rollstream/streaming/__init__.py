@@ -7,7 +7,7 @@ from rollstream.streaming.changelog import (
     read_changelog,
     start_quarantine,
 )
-from rollstream.streaming.rolling_state import rolling_count_stream, rolling_stream
+from rollstream.streaming.running import publish_running
 from rollstream.streaming.runner import run_until_caught_up
 
 __all__ = [
@@ -15,8 +15,7 @@ __all__ = [
     "latest_per_key",
     "publish_changelog",
     "read_changelog",
-    "rolling_count_stream",
-    "rolling_stream",
+    "publish_running",
     "run_until_caught_up",
     "start_quarantine",
 ]

@@ -27,11 +27,14 @@ def no_broadcast(spark):
                                    sales.average_profit_per_month, topics.topic_word_count_batch])
 def test_running_aggregate_shuffles_rows_once(spark, small, no_broadcast, query):
     plan = plan_text(query(spark, small))
-    assert "ReusedExchange" in plan
-    # The join back on (key, bucket) uses the window's partitioning: the only
-    # exchanges are the rows' one, the per-key prefix and the prefix's join side.
-    expected = 3 + (1 if "HashAggregate" in plan else 0)
-    assert plan.count("- Exchange hashpartitioning") == expected
+    lines = plan.splitlines()
+    below = [child for line, child in zip(lines, lines[1:]) if "- Exchange hashpartitioning" in line]
+    # What is exchanged besides the rows is already combined: totals by bucket
+    # and by key, their prefix, and messages without their copies.
+    assert len([child for child in below if "Aggregate(" not in child and "__before" not in child]) == 1
+    # The join back on (key, bucket) uses the window's partitioning.
+    assert len(below) == 4 + (query is topics.topic_word_count_batch)
+    assert len([line for line in lines if "- Window [" in line and "currentrow$" in line]) == 1
 
 
 @pytest.mark.parametrize("query", [names.name_count, names.rolling_name_count, people.person_location_join,

@@ -1,58 +1,44 @@
-"""The stream state functions against a plain fold, without a Spark session."""
+"""Running values continued over micro-batches against a plain fold."""
 
-import numpy as np
-import pandas as pd
+import random
+import tempfile
+
+from test_rolling import AGGS, fold
 
 from rollstream.operators import aggregates as agg
-from rollstream.streaming.rolling_state import _Spec, _make_count_func, _make_func, _schemas
-
-
-class FakeState:
-    def __init__(self, value=None):
-        self.exists = value is not None
-        self.get = value
-        self.saved = None
-
-    def update(self, value):
-        self.saved = value
-
-
-def test_bucket_counts_match_a_fold():
-    rng = np.random.default_rng(1)
-    for trial in range(200):
-        n = int(rng.integers(1, 40))
-        keys = rng.choice(np.array(["a", "b", None, "c"], dtype=object), n)
-        df = pd.DataFrame({"k": keys, "o": rng.permutation(n)})
-        prior = {"a": 3, None: 2} if trial % 2 else None
-        state = FakeState((list(prior), list(prior.values())) if prior else None)
-        func = _make_count_func("k", ["o"], "count", ["k", "o", "count"])
-        # Rows arrive in two chunks, out of order.
-        half = n // 2
-        out = pd.concat(list(func(0, iter([df.iloc[:half], df.iloc[half:]]), state)))
-        seen = dict(prior or {})
-        want = []
-        for k, o in sorted(zip(df.k, df.o), key=lambda r: r[1]):
-            seen[k] = seen.get(k, 0) + 1
-            want.append((k, o, seen[k]))
-        assert list(zip(out.k, out.o, out["count"])) == want
-        assert dict(zip(*state.saved)) == seen
-
-
-def test_keyed_state_continues_across_batches(spark):
-    schema = spark.createDataFrame([], "k string, seq bigint, v int").schema
-    aggs = [agg.count("n"), agg.sum_of("v", "s"), agg.min_by("v", ["seq"], "lo"), agg.max_by("v", ["seq"], "hi")]
-    out_schema, state_schema = _schemas(schema, ["seq"], aggs)
-    specs = [_Spec(a.kind, a.alias, a.value, tuple(a.carry)) for a in aggs]
-    func = _make_func(["k", "seq", "v"], ["seq"], specs, out_schema, state_schema)
-    rows = [(1, 12), (2, 10), (3, 10), (4, 30), (5, 30), (6, -4)]
-    state = FakeState()
-    got = []
-    for chunk in (rows[:2], rows[2:]):
-        pdf = pd.DataFrame({"k": "June", "seq": [r[0] for r in chunk], "v": [r[1] for r in chunk]})
-        got.append(pd.concat(list(func(("June",), iter([pdf.iloc[::-1]]), state))))
-        state = FakeState(state.saved)
-    out = pd.concat(got)
-    assert out.n.tolist() == [1, 2, 3, 4, 5, 6]
-    assert out.s.tolist() == [12, 22, 32, 62, 92, 88]
-    assert out.lo_seq.tolist() == [1, 2, 2, 2, 2, 6]
-    assert out.hi_seq.tolist() == [1, 1, 1, 4, 4, 4]
+from rollstream.streaming.running import continued
+
+SCHEMA = "k string, seq bigint, v int"
+
+
+def values(df):
+    return {r.seq: (r.n, r.s, r.lo, r.hi, r.minby_seq, r.maxby_seq, r.first_seq) for r in df.collect()}
+
+
+def test_micro_batches_continue_like_a_fold(spark):
+    pick = random.Random(5)
+    rows = [(pick.choice(["a", "a", "b", None]), i, pick.choice([None, -2, 0, 1, 3])) for i in range(60)]
+    folder = tempfile.mkdtemp(prefix="running-")
+    got = {}
+    for n in range(6):
+        batch = spark.createDataFrame(rows[10 * n : 10 * n + 10][::-1], SCHEMA)
+        # Every micro-batch is delivered twice, as after a failure.
+        for _ in range(2):
+            found = values(continued(batch, n, ["k"], ["seq"], AGGS, folder, agg.order_buckets(["seq"], 4), fold_every=2))
+        got |= found
+    assert got == fold(rows)
+
+
+def test_earlier_micro_batches_come_first(spark):
+    folder = tempfile.mkdtemp(prefix="running-")
+    late = [spark.createDataFrame([("a", 9, 5)], SCHEMA), spark.createDataFrame([("a", 1, 5)], SCHEMA)]
+    first, second = (values(continued(b, n, ["k"], ["seq"], AGGS, folder)) for n, b in enumerate(late))
+    assert first == {9: (1, 5, 5, 5, 9, 9, 9)}
+    assert second == {1: (2, 10, 5, 5, 9, 9, 9)}
+
+
+def test_no_python_in_the_plan(spark):
+    batch = spark.createDataFrame([("a", 1, 5)], SCHEMA)
+    plan = continued(batch, 0, ["k"], ["seq"], AGGS, tempfile.mkdtemp(prefix="running-"))
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert "Pandas" not in text and "BatchEvalPython" not in text

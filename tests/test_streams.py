@@ -107,6 +107,20 @@ def test_monthly_outputs_and_quarantine_streams(spark, small, work):
     assert spark.read.parquet(bad).count() == lines.count() - n
 
 
+def test_average_stream_writes_lines(spark, small, work):
+    lines = read_table(spark, table_path(small, "profit_lines"), PROFIT_LINES)
+    inbox = os.path.join(work, "in")
+    publish_in_parts(spark, lines, "seq", 3, inbox)
+    log = run(sales.start_average_profit, spark, inbox, work, text_outputs=True)
+    got = [r.value[1:-1].rsplit(",", 1) for r in spark.read.text(log).collect()]
+    seen, want = {}, []
+    for sale in sorted(sales.sales_line_parse(spark, small).collect(), key=lambda r: r.seq):
+        total, n = seen.get(sale.month, (0, 0))
+        seen[sale.month] = total + sale.profit, n + 1
+        want.append((sale.month, (total + sale.profit) / (n + 1)))
+    assert sorted((month, float(mean)) for month, mean in got) == sorted(want)
+
+
 def test_word_count_restart_continues(spark, small, work):
     records = read_table(spark, table_path(small, "topic_messages"), TOPIC_MESSAGES)
     inbox = os.path.join(work, "in")
