@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollstream.functions.text import tuple_line
 from rollstream.operators.iterate import LoopDidNotFinish, iterate
+from rollstream.operators.routing import stack_lines
 from rollstream.plans._io import load, load_stream, run_to_changelog
 from rollstream.sources.tables import LOOP_SEEDS, read_table, stream_table
 from rollstream.streaming.changelog import publish_changelog
@@ -85,14 +86,23 @@ def _finish_batch(batch: DataFrame) -> DataFrame:
     return count_up(batch)
 
 
+def _finished_lines(batch: DataFrame) -> DataFrame:
+    return stack_lines(count_up(batch), {"done": tuple_line("value", "steps")}, keep=["seed_id"])
+
+
 def start_count_up_to_ten(
     spark: SparkSession, source: str, output_path: str, checkpoint: str,
-    trigger: dict | None = None, max_files_per_trigger: int | None = None,
+    trigger: dict | None = None, max_files_per_trigger: int | None = None, text_outputs: bool = False,
 ) -> StreamingQuery:
     """Stream seeds; each micro-batch's seeds are looped to completion before
-    the next, and appended under ``output_path/batch_id=<n>``."""
+    the next, and appended under ``output_path/batch_id=<n>``.
+
+    With ``text_outputs`` these are ``(10,steps)`` lines under ``output=done``."""
     stream = stream_table(spark, source, LOOP_SEEDS, max_files_per_trigger)
-    return publish_changelog(stream, output_path, checkpoint, "append", trigger, transform=_finish_batch)
+    finish = _finished_lines if text_outputs else _finish_batch
+    return publish_changelog(
+        stream, output_path, checkpoint, "append", trigger, transform=finish, text_outputs=text_outputs
+    )
 
 
 def count_up_to_ten_stream(spark: SparkSession, base_dir: str) -> DataFrame:

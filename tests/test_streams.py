@@ -179,6 +179,16 @@ def test_count_up_stream_fails_on_unreachable_seed(spark, work):
     assert sorted((r.seed_id, r.value, r.steps) for r in done.collect()) == [(1, 10, 7), (2, 10, 1)]
 
 
+def test_count_up_stream_writes_lines(spark, work):
+    from rollstream.plans import loop
+
+    inbox = os.path.join(work, "in")
+    spark.createDataFrame([(1, 3, 0), (2, 10, 1), (3, -1, 2)], "seed_id bigint, value bigint, steps int").write.parquet(inbox)
+    log = os.path.join(work, "log")
+    run_until_caught_up(loop.start_count_up_to_ten(spark, inbox, log, os.path.join(work, "cp"), text_outputs=True))
+    assert sorted(r.value for r in spark.read.text(log).collect()) == ["(10,1)", "(10,13)", "(10,7)"]
+
+
 def test_replayed_batch_is_published_once(spark, work):
     from pyspark.sql.types import _parse_datatype_string
 
