@@ -92,6 +92,15 @@ def text_signals(text: Column) -> Column:
     )
 
 
+def text_counts(text: Column) -> Column:
+    """``text_signals`` as columns.
+
+    They come out of a one-row generator: filters on them stay above it, so
+    each text is read once, not once for every use of a count.
+    """
+    return F.inline(F.array(text_signals(text)))
+
+
 def base_failed() -> Column:
     return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
 
@@ -205,14 +214,14 @@ def good_documents(docs: DataFrame, labels: DataFrame, risk: QualityRisk = Quali
     ids = labels.select(F.col("doc_id").alias("__id"), "quality")
     known = docs.select("doc_id", "lang", "text").join(ids, F.col("doc_id") == F.col("__id"))
     measured = known.select(
-        "quality", stratum(F.col("lang"), risk).alias("stratum"), text_signals(F.col("text")).alias("__s")
-    ).select("quality", "stratum", "__s.*")
+        "quality", stratum(F.col("lang"), risk).alias("stratum"), text_counts(F.col("text"))
+    )
     labelled = measured.filter(~base_failed()).select("quality", "stratum", *[F.expr(v).alias(s) for s, v in SIGNALS.items()])
     verdict = rejected(certified_cutoffs(labelled, risk))
     rows = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("__row"),
         stratum(F.col("lang"), risk).alias("stratum"),
-        text_signals(F.col("text")).alias("__s"),
-    ).select("__row", "stratum", "__s.*")
+        text_counts(F.col("text")),
+    )
     judged = rows.select("__row", "stratum", base_failed().alias("__failed"), *[F.expr(v).alias(s) for s, v in SIGNALS.items()])
     return judged.filter(~F.col("__failed") & ~verdict).select("__row.*")
