@@ -124,6 +124,35 @@ def is_json_object(text: Column | str) -> Column:
     return _strict_json(_col(text), "`_` STRING")[1]
 
 
+def _own_number(text: Column, field: str) -> Column:
+    """The number that follows the last top-level key ``field``, as written.
+
+    ``text`` must be a well-formed object.  Its tokens are read once with the
+    nesting depth, so fields of the same name further inside do not count.
+    """
+    # Without escapes a string ends at the next quote; numbers have none.
+    plain = F.regexp_replace(text, r"(?s)\\.", "_")
+    tokens = F.regexp_extract_all(plain, F.lit(r'("[^"]*"\s*:?|[{}\[\]]|[^\s"{}\[\],:]+)'), F.lit(1))
+    key = r'\A"' + re.escape(field) + r'"\s*:\z'
+    start = F.struct(
+        F.lit(0).alias("depth"), F.lit(False).alias("named"), F.lit(None).cast("string").alias("value")
+    )
+
+    def step(acc: Column, token: Column) -> Column:
+        inwards = F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        return F.struct(
+            (acc["depth"] + inwards).alias("depth"),
+            ((acc["depth"] == 1) & token.rlike(key)).alias("named"),
+            F.when(acc["named"], token).otherwise(acc["value"]).alias("value"),
+        )
+
+    value = F.aggregate(tokens, start, step, lambda acc: acc["value"])
+    return F.when(value.rlike(NUMBER_START), value)
+
+
+NUMBER_START = r"\A-?[0-9]"
+
+
 def json_top_level_field(text: Column | str, field: str) -> Column:
     """Extract a top-level JSON field as text.
 
@@ -140,20 +169,8 @@ def json_top_level_field(text: Column | str, field: str) -> Column:
     t = _col(text)
     parsed, whole = _strict_json(t, f"`{field}` STRING")
     present = whole & F.coalesce(F.array_contains(F.json_object_keys(t), F.lit(field)), F.lit(False))
-    # Spark re-renders numbers through a double (1.50 -> 1.5); recover the
-    # number's own text from the source when the parsed field is numeric.
-    quoted = re.escape(field)
-    raw_number = F.try_element_at(
-        F.regexp_extract_all(
-            t,
-            F.lit(r'"' + quoted + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)\s*[,}]'),
-            F.lit(1),
-        ),
-        F.lit(-1),
-    )
-    as_double = F.from_json(t, f"`{field}` DOUBLE")[field]
+    # Spark renders numbers anew (1.50 as 1.5), so their own text is looked up.
     value = F.when(
-        raw_number.isNotNull() & (raw_number.try_cast("double") == as_double),
-        raw_number,
+        present & parsed[field].rlike(NUMBER_START), F.coalesce(_own_number(t, field), parsed[field])
     ).otherwise(parsed[field])
     return F.struct(present.alias("present"), F.when(present, value).alias("value"))

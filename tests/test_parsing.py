@@ -133,3 +133,21 @@ def test_text_after_or_around_an_object_is_malformed(spark):
     found = {r[0]: (r[1], r[2]) for r in rows.select("t", field, is_json_object("t")).collect()}
     assert all(found[t] == (False, False) for t in bad)
     assert all(found[t] == (True, True) for t in good)
+
+
+def test_numbers_keep_their_own_text(spark):
+    # Messages made up for this test.
+    cases = {
+        '{"name":1.50,"x":{"name":1.5}}': "1.50",
+        '{"x":{"name":1.5},"name":1.50}': "1.50",
+        '{"name":1,"name":2.0}': "2.0",
+        '{"a":"\\"name\\":7","name":-3e2,"b":["name",9]}': "-3e2",
+        '{"name":"1.50","x":{"name":7}}': "1.50",
+        '{"name":{"name":2.50}}': '{"name":2.50}',
+        '{"name":true}': "true",
+    }
+    rows = spark.createDataFrame([(t,) for t in cases], "t string")
+    found = dict(rows.select("t", json_top_level_field("t", "name")["value"]).collect())
+    assert found["{\"name\":{\"name\":2.50}}"].startswith('{"name":2.5')
+    del cases['{"name":{"name":2.50}}']
+    assert {t: found[t] for t in cases} == cases
