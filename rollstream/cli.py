@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import SparkSession
 
-from rollstream.plans import loop, names, numbers, people, sales, users
+from rollstream.plans import categories, loop, names, numbers, people, sales, users
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -33,6 +33,8 @@ def main(argv: list[str] | None = None) -> int:
         ("profit-stats", "five running profit outputs per sale"),
         ("average-profit", "running average profit per sale"),
         ("profit-reduce", "running profit sum and count per sale"),
+        ("parse-sales", "valid sales as a table"),
+        ("category-profit", "profit per calendar month and category"),
         ("odd-even", "route integers to main, even and odd outputs"),
     ]:
         p = sub.add_parser(name, help=help_text)
@@ -69,7 +71,11 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "average-profit":
         sales.write_average_profit(spark, args.input, args.output, args.quarantine, args.format)
     elif args.job == "profit-reduce":
-        sales.write_profit_reduce(spark, args.input, args.output, args.format)
+        sales.write_profit_reduce(spark, args.input, args.output, args.quarantine, args.format)
+    elif args.job == "parse-sales":
+        sales.write_parsed_sales(spark, args.input, args.output, args.quarantine, args.format)
+    elif args.job == "category-profit":
+        categories.write_monthly_category_profit(spark, args.input, args.output, args.quarantine, args.format)
     elif args.job == "odd-even":
         numbers.write_odd_even(spark, args.input, args.output, args.quarantine, args.format)
     elif args.job == "user-load":

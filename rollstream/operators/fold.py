@@ -35,7 +35,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from rollstream.operators.aggregates import DEFAULT_BUCKET_WIDTH
+#: Order values per Python call, which holds its rows as dicts.
+FOLD_WIDTH = 1 << 15
 
 # The fold passes are shipped by value, so executors need only pandas.  The
 # caller's ``fn`` must itself be importable on executors or shipped by value.
@@ -68,7 +69,7 @@ def rolling_reduce(
     keys: Sequence[str],
     order: str,
     fn: Callable[[dict, dict], dict],
-    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    bucket_width: int = FOLD_WIDTH,
 ) -> DataFrame:
     """Per-row running reduce of each key's records in ``order``.
 

@@ -21,7 +21,7 @@ from rollstream.functions.text import delimited_line
 from rollstream.operators import aggregates as agg
 from rollstream.operators.filters import filter_prefix
 from rollstream.plans._io import load, load_stream, run_started, run_to_changelog
-from rollstream.sources.tables import NAME_LINES, read_lines, stream_table
+from rollstream.sources.tables import NAME_LINES, read_lines, stream_table, text_lines
 from rollstream.streaming.changelog import latest_per_key, publish_changelog
 from rollstream.streaming.running import publish_running
 
@@ -86,7 +86,10 @@ def write_name_count(
     """
     if not output_path:
         return False
-    counts = count_names(read_lines(spark, input_path, "line_id", input_format), prefix)
+    # The count needs no line numbers, so text files are read once.
+    stored = input_format != "text"
+    rows = read_lines(spark, input_path, "line_id") if stored else text_lines(spark, input_path)
+    counts = count_names(rows, prefix)
     lines = counts.select(delimited_line("name", "count", sep=" ").alias("value"))
     lines.write.mode("errorifexists").option("lineSep", "\n").text(output_path)
     return True

@@ -69,6 +69,29 @@ def tag_sales(lines: DataFrame, text: str = "line") -> DataFrame:
     return _parsed(lines, fields(F.col(text), ",", 6), make)
 
 
+def tag_dated_sales(lines: DataFrame, text: str = "line") -> DataFrame:
+    """Sales lines by their date, ``dd-MM-yyyy`` or ``dd/MM/yyyy``; the month's name is ignored.
+
+    Adds ``month_start DATE``, ``category``, ``profit INT`` and ``reason``.
+    """
+
+    def make(parts: Column) -> Column:
+        date, profit = F.get(parts, 0), strict_int(F.get(parts, 4))
+        iso = F.concat_ws("-", F.substring(date, 7, 4), F.substring(date, 4, 2), F.substring(date, 1, 2))
+        day = F.when(date.rlike(r"\A[0-9]{2}([-/])[0-9]{2}\1[0-9]{4}\z"), iso.try_cast("date"))
+        return F.struct(
+            F.trunc(day, "month").alias("month_start"),
+            F.get(parts, 2).alias("category"),
+            profit.alias("profit"),
+            F.when(F.size(parts) < 5, F.lit("short"))
+            .when(profit.isNull(), F.lit("bad_int"))
+            .when(day.isNull(), F.lit("bad_date"))
+            .alias("reason"),
+        )
+
+    return _parsed(lines, fields(F.col(text), ",", 6), make)
+
+
 def tag_integers(lines: DataFrame, text: str = "line") -> DataFrame:
     """One integer per line, the whole line strict: adds ``value INT`` and ``reason``."""
 

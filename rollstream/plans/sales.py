@@ -281,15 +281,35 @@ def write_average_profit(
         bad.write.mode("errorifexists").parquet(quarantine_path)
 
 
+def write_parsed_sales(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    quarantine_path: str | None = None,
+    input_format: str = "parquet",
+) -> None:
+    """The batch job: valid sales as a table, bad lines to ``quarantine_path``."""
+    good, bad = parse_sales(read_lines(spark, input_path, "seq", input_format))
+    good.write.mode("errorifexists").parquet(output_path)
+    if quarantine_path:
+        bad.write.mode("errorifexists").parquet(quarantine_path)
+
+
 def write_profit_reduce(
-    spark: SparkSession, input_path: str, output_path: str, input_format: str = "parquet"
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    quarantine_path: str | None = None,
+    input_format: str = "parquet",
 ) -> None:
     """The batch job: ``(month,category,product,profit_sum,sale_count)`` lines."""
-    good, _ = parse_sales(read_lines(spark, input_path, "seq", input_format))
+    good, bad = parse_sales(read_lines(spark, input_path, "seq", input_format))
     red = reduced_profits(good)
     red.select(
         tuple_line("month", "category", "product", "profit_sum", "sale_count").alias("value")
     ).write.mode("errorifexists").text(output_path)
+    if quarantine_path:
+        bad.write.mode("errorifexists").parquet(quarantine_path)
 
 
 # ---------------------------------------------------------------- streams

@@ -82,6 +82,15 @@ def running_word_counts(tokens: DataFrame, offset_bucket: int = OFFSET_BUCKET) -
     return out.select("partition", "offset", "position", "word", "count")
 
 
+def running_partition_word_counts(tokens: DataFrame, offset_bucket: int = OFFSET_BUCKET) -> DataFrame:
+    """Each token with its word's count so far in its partition, in (offset, position) order."""
+    bucket = [F.floor(F.col("offset") / F.lit(offset_bucket))]
+    out = agg.rolling(
+        tokens, ["partition", "word"], ["offset", "position"], [agg.count("count")], bucket=bucket
+    )
+    return out.select("partition", "offset", "position", "word", "count")
+
+
 def profile_names(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(accepted, quarantine)``: ``(partition, offset, name)`` and
     ``(partition, offset, text, reason)``.
@@ -144,6 +153,11 @@ def topic_word_count_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return running_word_counts(_words(spark, base_dir))
 
 
+def topic_word_count_by_partition(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running word counts that start anew in each partition, so partitions can be counted apart."""
+    return running_partition_word_counts(_words(spark, base_dir))
+
+
 def topic_distinct_words_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(distinct_words, tokens)``: an estimate of distinct tokens and the exact
     token count.

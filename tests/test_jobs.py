@@ -83,3 +83,18 @@ def test_command_line_jobs(spark, small, out, capsys):
     assert sorted(f for f in os.listdir(out + "-oe") if f.startswith("output=")) == [
         "output=even", "output=main", "output=odd"
     ]
+
+
+def test_parsed_sales_and_fold_keep_bad_lines(spark, small, out):
+    source = table_path(small, "profit_lines")
+    sales.write_parsed_sales(spark, source, out, out + "-bad")
+    good = sales.sales_line_parse(spark, small)
+    assert sorted(map(tuple, spark.read.parquet(out).collect())) == sorted(map(tuple, good.collect()))
+    bad = spark.read.parquet(out + "-bad").select("seq", "line").collect()
+    assert len(bad) + good.count() == spark.read.parquet(source).count()
+
+    sales.write_profit_reduce(spark, source, out + "-fold", out + "-fold-bad")
+    folded = sales.monthly_profit_reduce(spark, small).collect()
+    want = [f"({r.month},{r.category},{r['product']},{r.profit_sum},{r.sale_count})" for r in folded]
+    assert sorted(read_lines(out + "-fold")) == sorted(want)
+    assert sorted(spark.read.parquet(out + "-fold-bad").select("seq", "line").collect()) == sorted(bad)

@@ -86,3 +86,9 @@ def test_rejected_profile_messages(spark, base):
     assert got == sorted(ref.rejected_profiles(table(base)))
     accepted = len(ref.profile_names(table(base)))
     assert accepted + len(got) == len(ref.messages(table(base), ["profiles"]))
+
+
+def test_running_word_counts_per_partition(spark, base):
+    want = ref.running_counts([(*t[:3], (t[0], t[3])) for t in sorted(ref.word_tokens(table(base)))])
+    got = topics.topic_word_count_by_partition(spark, base).collect()
+    assert sorted((r.partition, r.offset, r.position, (r.partition, r.word), r["count"]) for r in got) == sorted(want)
