@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollstream.llm.tables import documents, saved
+from rollstream.llm.tables import beside, documents, saved
 from rollstream.llm.words import BLANKS, let, words
 
 #: Signals in thousandths: symbols per word character, exclamation marks per
@@ -212,7 +212,7 @@ def good_documents(docs: DataFrame, labels: DataFrame, risk: QualityRisk = Quali
     and once for the verdict.
     """
     ids = labels.select(F.col("doc_id").alias("__id"), "quality")
-    known = docs.select("doc_id", "lang", "text").join(ids, F.col("doc_id") == F.col("__id"))
+    known = docs.select("doc_id", "lang", "text").join(beside(ids), F.col("doc_id") == F.col("__id"))
     measured = known.select(
         "quality", stratum(F.col("lang"), risk).alias("stratum"), text_counts(F.col("text"))
     )
