@@ -1,17 +1,22 @@
 """Quality rules whose cutoffs limit how many good documents they reject.
 
 A rule rejects a document when one of its signals is above a cutoff.  The
-cutoffs come from labelled documents: for every language, signal and candidate
-cutoff, the good labelled documents above the cutoff are counted, and an exact
-binomial test decides whether the true share of good documents above it can
-be larger than allowed.  The tests share one error probability (Bonferroni),
-so with the stated confidence no language loses more good documents than
-``QualityRisk.false_rejections`` to the rules.  Without enough labels nothing is certified and
-the rules reject nothing.
+cutoffs come from labelled documents: with the stated confidence no language
+loses more good documents than ``QualityRisk.false_rejections`` to all its
+cutoffs together.
+
+Cutoffs are lowered one step at a time, and an exact binomial test on the good
+labelled documents decides whether a step may be taken.  Only low-quality
+documents decide which steps are tried and in which order.  They say nothing
+about the good ones, so all steps up to the first that fails can share one
+error probability (fixed-sequence testing).  A language without enough labels
+gets no cutoff.
 """
 
 from __future__ import annotations
 
+import math
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,10 +43,8 @@ class QualityRisk:
     error: float = 0.05
     languages: tuple[str, ...] = ("de", "en", "es", "fr")
     cutoffs: tuple[int, ...] = (5, 10, 20, 30, 50, 75, 100, 150, 200, 300, 500)
-
-    @property
-    def tests(self) -> int:
-        return (len(self.languages) + 1) * len(SIGNALS) * len(self.cutoffs)
+    #: The part of ``error`` kept for going on with another signal after a failed step.
+    second_tries: float = 0.1
 
 
 def repeated_words(found: Column, width: int = 5) -> Column:
@@ -109,69 +112,94 @@ def stratum(lang: Column, risk: QualityRisk) -> Column:
     return F.when(lang.isin(*risk.languages), lang).otherwise("other")
 
 
-def at_most(k: Column, n: Column, p: float) -> Column:
-    """Exact P(X <= k) for X ~ Binomial(n, p), for k below n * p.
-
-    Sums the probabilities relative to the last one, which keeps them in range
-    however small they are.
-    """
-    odds = p / (1 - p)
-    first = F.struct(F.lit(0.0).alias("log"), F.lit(1.0).alias("sum"))
+def at_most(k: int, n: int, p: float) -> float:
+    """Exact P(X <= k) for X ~ Binomial(n, p) if k is below n * p, otherwise 1."""
+    if k >= n * p:
+        return 1.0
+    ways = math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1)
+    term = total = 1.0
+    for i in range(k, 0, -1):
+        term *= i * (1 - p) / ((n - i + 1) * p)
+        total += term
+        if term < 1e-17 * total:
+            break
+    return total * math.exp(ways + k * math.log(p) + (n - k) * math.log1p(-p))
 
-    def step(acc: Column, i: Column) -> Column:
-        ratio = (n - i + 1) / i * F.lit(odds)
-        return F.struct((acc["log"] + F.log(ratio)).alias("log"), (1 + acc["sum"] / ratio).alias("sum"))
 
-    terms = F.when(k > 0, F.sequence(F.lit(1).cast("bigint"), k)).otherwise(F.array().cast("array<bigint>"))
-    return F.aggregate(
-        terms, first, step, lambda acc: F.exp(acc["log"] + F.log(acc["sum"]) + n * F.log(F.lit(1 - p)))
-    )
+#: Labelled documents by how many cutoffs each of their signals is above.
+Cells = Counter[tuple[int, ...]]
 
 
-def certified_cutoffs(labelled: DataFrame, risk: QualityRisk = QualityRisk()) -> DataFrame:
-    """The cutoff of each stratum and signal, from rows of stratum, quality and signals.
+def lowered(good: Cells, bad: Cells, risk: QualityRisk, first: float, later: float) -> tuple[dict[str, int], bool]:
+    """The cutoffs of one language by signal, and whether every step passed.
 
-    Of the cutoffs that pass the test, the one rejecting most low-quality
-    documents is taken, and of equal ones the highest.  A signal that rejects
-    no low-quality document gets no cutoff.
+    The signal that is above a cutoff in most low-quality documents comes first.
+    Its cutoff goes down from the highest; steps that reject no further
+    low-quality document are left out.  After a failed step the next signal
+    follows.  Steps before any failure are tested at ``first``.  A failure can
+    come at any step, so those after it share ``later`` between all steps at
+    which it could have come.
     """
-    allowed = risk.false_rejections / len(SIGNALS)
-    good, bad = F.col("quality") == 1, F.col("quality") == 0
-    grid = F.explode(
-        F.array(*[
-            F.struct(F.lit(s).alias("signal"), F.lit(c).alias("cutoff"), (F.col(s) > c).alias("above"))
-            for s in SIGNALS
-            for c in risk.cutoffs
-        ])
-    )
-    counts = (
-        labelled.filter("quality is not null")
-        .select("stratum", "quality", grid.alias("test"))
-        .groupBy("stratum", "test.signal", "test.cutoff")
-        .agg(
-            F.count_if(good).alias("n_good"),
-            F.count_if(good & F.col("test.above")).alias("good_above"),
-            F.count_if(bad & F.col("test.above")).alias("bad_above"),
-        )
-    )
-    k, n = F.col("good_above"), F.col("n_good")
-    sure = F.when(k < n * allowed, at_most(k, n, allowed) <= risk.error / risk.tests).otherwise(False)
-    return (
-        counts.filter(sure & (F.col("bad_above") > 0))
-        .groupBy("stratum", "signal")
-        .agg(F.max_by("cutoff", F.struct("bad_above", "cutoff")).alias("cutoff"))
-    )
-
+    cutoffs, n = sorted(risk.cutoffs), good.total()
+
+    def above(cells: Cells, rule: tuple[int, ...]) -> int:
+        return sum(count for at, count in cells.items() if any(a > r for a, r in zip(at, rule)))
+
+    rule, caught, failures, level = (len(cutoffs),) * len(SIGNALS), 0, 0, first
+    for s in sorted(range(len(SIGNALS)), key=lambda s: -sum(count for at, count in bad.items() if at[s])):
+        for step in reversed(range(len(cutoffs))):
+            tried = (*rule[:s], step, *rule[s + 1 :])
+            more = above(bad, tried)
+            if more == caught:
+                continue
+            if at_most(above(good, tried), n, risk.false_rejections) > level:
+                failures += 1
+                level = later / (2 * len(SIGNALS) * len(cutoffs)) ** failures
+                break
+            rule, caught = tried, more
+    return {name: cutoffs[r] for name, r in zip(SIGNALS, rule) if r < len(cutoffs)}, not failures
+
+
+def language_cutoffs(good: dict[str, Cells], bad: dict[str, Cells], risk: QualityRisk) -> dict[str, dict[str, int]]:
+    """The cutoffs of each stratum.
+
+    The strata share the error probability.  One that passes every step leaves
+    its part to the others (Holm's method), and one with too few good documents
+    for any test takes none.
+    """
+    most = (1 - risk.second_tries) * risk.error
+    able = [s for s in sorted(good) if at_most(0, good[s].total(), risk.false_rejections) <= most]
+    found, open_ = {}, len(able)
+    while able:
+        later = risk.second_tries * risk.error / len(able)
+        found = {s: lowered(good[s], bad[s], risk, most / open_, later) for s in able}
+        left = max(1, sum(not passed for _, passed in found.values()))
+        if left == open_:
+            break
+        open_ = left
+    return {s: cutoffs for s, (cutoffs, _) in found.items()}
+
+
+def certified_cutoffs(labelled: DataFrame, risk: QualityRisk = QualityRisk()) -> dict[str, dict[str, int]]:
+    """The cutoffs of each stratum by signal, from rows of stratum, quality and signals.
+
+    The documents are counted by how many cutoffs each signal is above.  The
+    number of counts read is limited by ``QualityRisk`` and not by the corpus.
+    """
+    levels = [sum(((F.col(s) > c).cast("int") for c in risk.cutoffs), F.lit(0)).alias(s) for s in SIGNALS]
+    counts = labelled.filter("quality in (0, 1)").select("stratum", "quality", *levels)
+    cells = {0: defaultdict(Counter), 1: defaultdict(Counter)}
+    for row in counts.groupBy("stratum", "quality", *SIGNALS).count().collect():
+        cells[row["quality"]][row["stratum"]][tuple(row[s] for s in SIGNALS)] = row["count"]
+    return language_cutoffs(cells[1], cells[0], risk)
 
-def rejected(cutoffs: DataFrame) -> Column:
-    """Whether a row of stratum and signals is above a certified cutoff.
 
-    At most one row per stratum and signal is read, a number fixed by
-    ``QualityRisk`` and not by the corpus.
-    """
+def rejected(cutoffs: dict[str, dict[str, int]]) -> Column:
+    """Whether a row of stratum and signals is above a cutoff of its stratum."""
     verdict = F.lit(False)
-    for row in cutoffs.collect():
-        verdict = verdict | ((F.col("stratum") == row["stratum"]) & (F.col(row["signal"]) > row["cutoff"]))
+    for name, signals in cutoffs.items():
+        for signal, cutoff in signals.items():
+            verdict = verdict | ((F.col("stratum") == name) & (F.col(signal) > cutoff))
     return verdict
 
 

@@ -4,6 +4,7 @@ All texts, and the strings that look like credentials, are made up.
 """
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -235,3 +236,29 @@ def test_quality_counts_and_cutoffs(spark, docs, none, rows):
     made = spark.createDataFrame([(i, t, lang, q) for i, (lang, t, q) in enumerate(good + bad)], "doc_id long, text string, lang string, quality int")
     kept = quality.good_documents(made.drop("quality"), made.select("doc_id", "quality"))
     assert kept.count() == 6000 and kept.agg({"doc_id": "max"}).first()[0] == 5999
+
+
+def test_few_hundred_labels_give_cutoffs(spark):
+    # Made-up texts: the low-quality ones have symbols, the good ones none.
+    plain = lambda i: f"{i} plain words of a good text " + " ".join(str((i + 1) * k) for k in range(9))
+    sizes = {"en": 500, "fr": 320, "de": 200}
+    texts = [(lang, plain(i) + end, q) for lang, n in sizes.items() for q, end, m in ((1, "", n), (0, " ### $$$ %%%", 20)) for i in range(m)]
+    made = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, lang string, text string, quality int")
+    labels = made.select("doc_id", "quality")
+    kept = quality.good_documents(made, labels).groupBy("lang", "quality").count().collect()
+    # 200 good documents cannot show a loss of at most 1% with 95% confidence.
+    want = {("en", 1): 500, ("fr", 1): 320, ("de", 1): 200, ("de", 0): 20}
+    assert {(r["lang"], r["quality"]): r["count"] for r in kept} == want
+    judged = quality.judge_documents(made, labels).filter("kept")
+    assert judged.count() == sum(want.values())
+
+
+def test_cutoffs_stop_where_good_documents_are_lost():
+    risk = quality.QualityRisk()
+    # Signals are given as the number of cutoffs they are above.
+    good = Counter({(0, 0, 0, 0): 9800, (3, 0, 0, 0): 200})
+    bad = Counter({(2, 0, 0, 0): 50, (6, 0, 0, 0): 50, (0, 0, 0, 4): 30})
+    assert quality.language_cutoffs({"en": good}, {"en": bad}, risk) == {"en": {"symbols": 75, "repeats": 30}}
+    for k, n in ((0, 312), (3, 2000), (9, 1000)):
+        exact = sum(math.comb(n, i) * 0.01**i * 0.99 ** (n - i) for i in range(k + 1))
+        assert quality.at_most(k, n, 0.01) == pytest.approx(exact)
