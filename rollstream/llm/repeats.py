@@ -151,7 +151,7 @@ def _next_pass(texts: DataFrame, open_: DataFrame, split: Callable, length: int)
                 rows, which = split(r.text.encode(), length, *wanted)
                 yield from _frames([((r.id, r.text_key), rows, np.asarray(r.weight)[which])])
 
-    return texts.join(beside(asked), KEY).select(*KEY, "text", "at", "first", "last", "weight").mapInPandas(run, ROW)
+    return texts.join(beside(asked, "at"), KEY).select(*KEY, "text", "at", "first", "last", "weight").mapInPandas(run, ROW)
 
 
 def _repeated_cores(rows: DataFrame) -> DataFrame:
@@ -217,7 +217,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
                 "n_removed": sizes - [len(k) for k, _ in cut], "n_spans": [n for _, n in cut], "kept": [k for k, _ in cut],
             })
 
-    joined = texts.join(beside(saved(spans, "spans")), KEY, "left").select("doc_id", "text", "first", "last")
+    joined = texts.join(beside(saved(spans, "spans"), "first"), KEY, "left").select("doc_id", "text", "first", "last")
     return joined.mapInPandas(run, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 

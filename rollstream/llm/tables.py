@@ -30,18 +30,20 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-#: Most rows of a table that is sent to every executor instead of shuffling texts.
+#: Most rows, or entries of lists, of a table that is sent to every executor instead of shuffling texts.
 FEW_ROWS = 1_000_000
 
 
-def beside(table: DataFrame) -> DataFrame:
+def beside(table: DataFrame, lists: str | None = None) -> DataFrame:
     """A narrow saved table as the smaller side of a join with texts.
 
     It is counted first: up to ``FEW_ROWS`` rows, a few tens of megabytes, it is
     broadcast and the texts stay where they are; a larger one is joined by a
-    shuffle.
+    shuffle.  If rows carry lists of any length, ``lists`` names a column of
+    them and its entries are counted instead.
     """
-    return F.broadcast(table) if table.count() <= FEW_ROWS else table
+    size = table.agg(F.sum(F.size(lists))).first()[0] or 0 if lists else table.count()
+    return F.broadcast(table) if size <= FEW_ROWS else table
 
 
 #: Runs per group in ``running_total``; a group of 10**10 rows then has

@@ -14,7 +14,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from rollstream.llm import bpe, exact_dedup, mixing, near_dedup, quality, repeats, secret_scan, sharding, token_files, wordpiece
+from rollstream.llm import bpe, exact_dedup, mixing, near_dedup, quality, repeats, secret_scan, sharding, tables, token_files, wordpiece
 from rollstream.llm.huffman import Codebook, code_lengths
 from rollstream.llm.cuckoo import DigestIndex
 from rollstream.llm.tables import tokenizer_file
@@ -117,6 +117,14 @@ def test_repeated_passages(docs, none, rows):
     assert repeats.remove_repeats(none).count() == 0
 
 
+def test_long_lists_of_repeats_are_not_broadcast(docs, rows, monkeypatch):
+    whole = by_id(repeats.remove_repeats(docs))
+    monkeypatch.setattr(tables, "FEW_ROWS", len(rows))
+    found = repeats.remove_repeats(docs)
+    assert "strategy=broadcast" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert by_id(found) == whole
+
+
 def test_mix_meets_targets(spark, none):
     rng = random.Random(2)
     sized = [(i, s, rng.randint(0, 9)) for i, s in enumerate(["a"] * 30 + ["b"] * 3000 + [None] * 500)]
