@@ -8,6 +8,7 @@ the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollstream.llm import bpe, exact_dedup, mixing, near_dedup, quality
 from rollstream.llm.tables import documents, saved
@@ -34,8 +35,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Token ids of every document that the mix takes: doc_id and ids."""
-    return bpe.encode_texts(docs, bpe.read_ranks())
+    """Token ids of every document that the mix takes, decoded again to show that they give its text.
+
+    Returns doc_id, ids and decoded_sha256, the digest of the decoded bytes.
+    """
+    ranks = bpe.read_ranks()
+    decoded = bpe.decode_ids(bpe.encode_texts(docs, ranks), ranks)
+    return decoded.select("doc_id", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

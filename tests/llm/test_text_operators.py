@@ -14,6 +14,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from rollstream.llm import bpe, exact_dedup, mixing, near_dedup, quality, repeats, secret_scan, sharding, tables, token_files, wordpiece
 from rollstream.llm.huffman import Codebook, code_lengths
 from rollstream.llm.cuckoo import DigestIndex
@@ -196,6 +197,12 @@ def test_encoding_equals_the_libraries(spark, docs, none, rows, tmp_path):
     assert token_files.read_token_files(spark, f"{path}-none").count() == 0
 
 
+def test_pipeline_decodes_its_ids(spark, docs, rows):
+    found = by_id(corpus_pipeline.encode(spark, docs, ""))
+    for i, text, *_ in rows:
+        assert found[i].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
+
+
 def test_huffman_limits_lengths():
     counts = np.array([1, 1] + [2**k for k in range(1, 40)])
     lengths = code_lengths(counts)
