@@ -1,9 +1,9 @@
-"""Removal of long passages that occur more than once, by a depth-limited radix sort of suffixes.
+"""Removal of long passages that occur more than once, found by hashes of windows.
 
 Sorting all suffixes through their first ``length`` bytes would bring equal
-windows of that length together.  Only those groups are wanted, so the sort
-goes from coarse digits to fine ones, and whatever is alone after a pass drops
-out:
+windows of that length together, but takes a row for every byte of text.  Only
+the groups are wanted, not their order, so windows are grouped by hashes, from
+coarse parts to fine ones, and whatever is alone after a pass drops out:
 
 1. Windows are dealt out by an anchor, the 50-byte string of lowest hash in
    them.  Equal windows have the same anchor at the same place.  One row
