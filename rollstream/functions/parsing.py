@@ -116,6 +116,8 @@ def _strict_json(text: Column, fields: str) -> tuple[Column, Column]:
     schema = f"message STRUCT<{fields}>, `{JSON_END}` INT, `{CORRUPT}` STRING"
     parsed = F.from_json(wrapped, schema, {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"})
     whole = text.rlike(JSON_OBJECT_SHAPE) & parsed[CORRUPT].isNull() & (parsed[JSON_END] == 1)
+    # A text like {"a":1},"b":{} would add fields to the wrapper itself.
+    whole = whole & (~text.rlike(r"\}[ \t\n\r]*,") | (F.size(F.json_object_keys(wrapped)) == 2))
     return parsed["message"], F.coalesce(whole, F.lit(False))
 
 

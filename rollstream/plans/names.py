@@ -21,7 +21,9 @@ from rollstream.functions.text import delimited_line
 from rollstream.operators import aggregates as agg
 from rollstream.operators.filters import filter_prefix
 from rollstream.plans._io import load, load_stream, run_started, run_to_changelog
-from rollstream.sources.tables import NAME_LINES, read_lines, stream_table, text_lines
+from rollstream.sources.tables import (
+    NAME_LINES, numbered_text_lines, read_lines, stream_table, stream_text_lines, text_lines,
+)
 from rollstream.streaming.changelog import latest_per_key, publish_changelog
 from rollstream.streaming.running import publish_running
 
@@ -53,6 +55,21 @@ def count_names(lines: DataFrame, prefix: str = PREFIX) -> DataFrame:
     )
 
 
+def text_line_count(spark: SparkSession, path: str, prefix: str = PREFIX) -> DataFrame:
+    """``(name, count, first_line, last_line)`` of raw text files.
+
+    All lines are numbered from 1 in file order, on across files, so the same
+    lines give the same result however they are cut into files.
+    """
+    kept = filter_prefix(numbered_text_lines(spark, path, "line_no"), "line", prefix)
+    # The numbering counts from 0.
+    return kept.groupBy(F.col("line").alias("name")).agg(
+        F.count(F.lit(1)).alias("count"),
+        (F.min("line_no") + 1).alias("first_line"),
+        (F.max("line_no") + 1).alias("last_line"),
+    )
+
+
 def running_name_counts(
     lines: DataFrame, prefix: str = PREFIX, bucket_width: int = agg.DEFAULT_BUCKET_WIDTH
 ) -> DataFrame:
@@ -139,10 +156,7 @@ def start_name_totals_stream(
     stored line table (totals need no line order).
     """
     if input_format == "text":
-        reader = spark.readStream
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-        stream = reader.text(source).select(F.col("value").alias("line"))
+        stream = stream_text_lines(spark, source, max_files_per_trigger)
     else:
         stream = stream_table(spark, source, NAME_LINES, max_files_per_trigger)
     return publish_changelog(_totals_stream(stream, prefix), changelog, checkpoint, "update", trigger)

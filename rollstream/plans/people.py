@@ -14,7 +14,7 @@ that exists.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollstream.functions.text import delimited_line
@@ -81,6 +81,21 @@ FROM {_P} p FULL OUTER JOIN {_L} l ON p.id = l.id
 """
 
 
+# What person_directory returns, over views `person_lines` and `location_lines`.
+PERSON_DIRECTORY_SQL = f"""
+WITH both_lines AS (
+  SELECT id, line_id, value AS name, NULL AS place FROM {_P} p
+  UNION ALL
+  SELECT id, line_id, NULL, value FROM {_L} l
+)
+SELECT id,
+       coalesce(arg_max(name, line_id) FILTER (name IS NOT NULL), 'NULL') AS name,
+       coalesce(arg_max(place, line_id) FILTER (place IS NOT NULL), 'NULL') AS place,
+       count(DISTINCT name) AS names, count(DISTINCT place) AS places
+FROM both_lines GROUP BY id
+"""
+
+
 def parse_id_values(
     lines: DataFrame, source: str, value_name: str = "value"
 ) -> tuple[DataFrame, DataFrame]:
@@ -108,6 +123,27 @@ def person_location_rows(persons: DataFrame, locations: DataFrame, how: str) ->
     return join_filled(p.select("id", "name"), l.select("id", "place"), "id", how, MISSING)
 
 
+def directory_of(persons: DataFrame, locations: DataFrame) -> DataFrame:
+    """``(id, name, place, names, places)``: one row per id with its latest name and place.
+
+    ``names`` and ``places`` count the distinct ones.  Lines repeat a value
+    often, so each value of an id is first reduced to its latest line; that
+    happens before the shuffle too, and a frequent id is spread by its values.
+    """
+    parts = [parse_id_values(persons, "person")[0], parse_id_values(locations, "location")[0]]
+    values = parts[0].unionByName(parts[1]).groupBy("id", "source", "value").agg(F.max("line_id").alias("line_id"))
+
+    def latest(source: str) -> Column:
+        return F.coalesce(F.max_by("value", F.when(F.col("source") == source, F.col("line_id"))), F.lit(MISSING))
+
+    return values.groupBy("id").agg(
+        latest("person").alias("name"),
+        latest("location").alias("place"),
+        F.count_if(F.col("source") == "person").alias("names"),
+        F.count_if(F.col("source") == "location").alias("places"),
+    )
+
+
 def _inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     return (
         load(spark, base_dir, "person_lines", PERSON_LINES),
@@ -140,6 +176,34 @@ def person_location_right_join(spark: SparkSession, base_dir: str) -> DataFrame:
     return person_location_rows(*_inputs(spark, base_dir), "right")
 
 
+def person_directory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest name and place of every id in the stored person and location lines."""
+    return directory_of(*_inputs(spark, base_dir))
+
+
+def _write_quarantine(persons: DataFrame, locations: DataFrame, path: str) -> None:
+    bad = parse_id_values(persons, "person")[1].unionByName(parse_id_values(locations, "location")[1])
+    bad.write.mode("errorifexists").parquet(path)
+
+
+def write_person_directory(
+    spark: SparkSession,
+    person_path: str,
+    location_path: str,
+    output_path: str,
+    quarantine_path: str,
+    input_format: str = "parquet",
+) -> None:
+    """Write the directory as a table and the lines it can't use to a quarantine table.
+
+    Inputs and quarantine are those of ``write_person_location``.
+    """
+    persons = read_lines(spark, person_path, "line_id", input_format)
+    locations = read_lines(spark, location_path, "line_id", input_format)
+    directory_of(persons, locations).write.mode("errorifexists").parquet(output_path)
+    _write_quarantine(persons, locations, quarantine_path)
+
+
 def write_person_location(
     spark: SparkSession,
     person_path: str,
@@ -162,7 +226,4 @@ def write_person_location(
         "errorifexists"
     ).text(output_path)
     if quarantine_path:
-        bad = parse_id_values(persons, "person")[1].unionByName(
-            parse_id_values(locations, "location")[1]
-        )
-        bad.write.mode("errorifexists").parquet(quarantine_path)
+        _write_quarantine(persons, locations, quarantine_path)

@@ -26,9 +26,11 @@ from pyspark.sql.streaming import StreamingQuery
 from rollstream.functions.parsing import decode_utf8, is_json_object, java_split, json_top_level_field
 from rollstream.operators import aggregates as agg
 from rollstream.operators.sketches import distinct_estimate, frequent_items
-from rollstream.plans._io import load, load_stream, run_started, run_to_changelog
+from rollstream.plans._io import load, load_stream, run_started
 from rollstream.sources.tables import TOPIC_MESSAGES
-from rollstream.streaming.changelog import latest_per_key, publish_changelog, start_quarantine
+from rollstream.streaming.changelog import latest_per_key
+from rollstream.streaming.kept import changed_totals, publish_batches
+from rollstream.streaming.received import first_deliveries
 from rollstream.streaming.running import publish_running
 
 WORD_TOPIC = "chatter"
@@ -43,23 +45,26 @@ def decode_messages(
 ) -> DataFrame:
     """``(topic, partition, offset[, timestamp], text)``, one row per message.
 
-    Works on a batch table or a stream in the Kafka record layout.  A
-    redelivered copy repeats the whole record, so in batch a row-level
-    distinct removes it; on a stream the seen message ids are kept in state.
+    Works on a batch table in the Kafka record layout.  A redelivered copy
+    repeats the whole record, so a row-level distinct removes it.  Streams go
+    through ``first_messages``.
     """
     kept = records.filter(F.col("value").isNotNull())
     if topics is not None:
         kept = kept.filter(F.col("topic").isin(list(topics)))
     stamp = ["timestamp"] if with_timestamp else []
     decoded = kept.select("topic", "partition", "offset", *stamp, decode_utf8("value").alias("text"))
-    if records.isStreaming:
-        # State holds only the ids of messages already seen.
-        return decoded.dropDuplicates(MESSAGE_KEY)
     # Copies are identical rows, so a whole-row distinct removes exactly the
     # copies and runs as a hash aggregate with map-side de-duplication.
     return decoded.distinct()
 
 
+def first_messages(records: DataFrame, batch_id: int, folder: str) -> DataFrame:
+    """``(topic, partition, offset, text)`` of a micro-batch's messages that no earlier one held."""
+    new = first_deliveries(records.select(*MESSAGE_KEY, "value"), batch_id, folder)
+    return new.filter("value is not null").select(*MESSAGE_KEY, decode_utf8("value").alias("text"))
+
+
 def word_tokens_of(messages: DataFrame) -> DataFrame:
     """``(partition, offset, position, word)``: one row per token."""
     return messages.select(
@@ -115,6 +120,11 @@ def profile_names(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def name_totals_of(names: DataFrame) -> DataFrame:
+    """``(name, count)``: accepted messages per name."""
+    return names.groupBy("name").agg(F.count(F.lit(1)).alias("count"))
+
+
 def running_name_counts(names: DataFrame, offset_bucket: int = OFFSET_BUCKET) -> DataFrame:
     """Each accepted message with its name's count so far, in (partition, offset) order."""
     bucket = [F.col("partition"), F.floor(F.col("offset") / F.lit(offset_bucket))]
@@ -207,7 +217,7 @@ def rejected_profile_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def json_name_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _names(spark, base_dir).groupBy("name").agg(F.count(F.lit(1)).alias("count"))
+    return name_totals_of(_names(spark, base_dir))
 
 
 def json_name_count_batch(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -220,13 +230,16 @@ def _offset_buckets() -> list[Column]:
     return [F.col("partition"), F.floor(F.col("offset") / F.lit(OFFSET_BUCKET))]
 
 
-def _word_totals_stream(records: DataFrame) -> DataFrame:
-    return word_totals_of(word_tokens_of(decode_messages(records, [WORD_TOPIC], False)))
+def _of_topic(records: DataFrame, topic: str) -> DataFrame:
+    return records.filter(F.col("topic") == topic)
 
 
-def _name_totals_stream(records: DataFrame) -> DataFrame:
-    names, _ = profile_names(decode_messages(records, [PROFILE_TOPIC], False))
-    return names.groupBy("name").agg(F.count(F.lit(1)).alias("count"))
+def _first_words(records: DataFrame, batch_id: int, folder: str) -> DataFrame:
+    return word_tokens_of(first_messages(records, batch_id, folder))
+
+
+def _first_names(records: DataFrame, batch_id: int, folder: str) -> DataFrame:
+    return profile_names(first_messages(records, batch_id, folder))[0]
 
 
 def start_topic_word_count(
@@ -237,13 +250,12 @@ def start_topic_word_count(
 ) -> StreamingQuery:
     """Running word counts of a message stream (for example ``kafka_stream``),
     one changelog row per token.  The checkpoint holds the source offsets,
-    the seen message ids and the per-word counts, so a restart on the same
-    checkpoint continues the counts without loss or double counting."""
-    tokens = word_tokens_of(decode_messages(records, [WORD_TOPIC], False))
+    the runs of received offsets and the per-word counts, so a restart on the
+    same checkpoint continues the counts without loss or double counting."""
     return publish_running(
-        tokens, ["word"], ["partition", "offset", "position"], [agg.count("count")],
+        _of_topic(records, WORD_TOPIC), ["word"], ["partition", "offset", "position"], [agg.count("count")],
         changelog, checkpoint, trigger, _offset_buckets(),
-        lambda df: df.select("word", "count", "partition", "offset", "position"),
+        lambda df: df.select("word", "count", "partition", "offset", "position"), prepare=_first_words,
     )
 
 
@@ -258,18 +270,18 @@ def start_topic_word_totals(
     records: DataFrame, changelog: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Word totals of a message stream; each micro-batch publishes changed words."""
-    return publish_changelog(_word_totals_stream(records), changelog, checkpoint, "update", trigger)
+    totals = lambda words, *kept: changed_totals(word_totals_of(words), *kept, "word", "count")
+    return publish_batches(_of_topic(records, WORD_TOPIC), totals, changelog, checkpoint, trigger, prepare=_first_words)
 
 
 def start_json_name_count(
     records: DataFrame, changelog: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Running counts of JSON profile names, one changelog row per message."""
-    names, _ = profile_names(decode_messages(records, [PROFILE_TOPIC], False))
     return publish_running(
-        names, ["name"], ["partition", "offset"], [agg.count("count")],
+        _of_topic(records, PROFILE_TOPIC), ["name"], ["partition", "offset"], [agg.count("count")],
         changelog, checkpoint, trigger, _offset_buckets(),
-        lambda df: df.select("name", "count", "partition", "offset"),
+        lambda df: df.select("name", "count", "partition", "offset"), prepare=_first_names,
     )
 
 
@@ -283,15 +295,17 @@ def start_recoverable_json_name_count(
 def start_profile_quarantine(
     records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Append every profile message the name counts skip, with its reason."""
-    rejected = profile_names(decode_messages(records, [PROFILE_TOPIC], False))[1]
-    return start_quarantine(rejected, path, checkpoint, trigger)
+    """Publish every profile message the name counts skip, with its reason."""
+    rejected = lambda messages, *_: profile_names(messages)[1]
+    profiles = _of_topic(records, PROFILE_TOPIC)
+    return publish_batches(profiles, rejected, path, checkpoint, trigger, prepare=first_messages)
 
 
 def start_json_name_totals(
     records: DataFrame, changelog: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    return publish_changelog(_name_totals_stream(records), changelog, checkpoint, "update", trigger)
+    totals = lambda names, *kept: changed_totals(name_totals_of(names), *kept, "name", "count")
+    return publish_batches(_of_topic(records, PROFILE_TOPIC), totals, changelog, checkpoint, trigger, prepare=_first_names)
 
 
 def _stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -305,17 +319,9 @@ def topic_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return log.select("word", "count")
 
 
-def recoverable_topic_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The checkpointed word count, run until caught up: ``(word, count)``."""
-    start = lambda log, checkpoint: start_topic_word_count(_stream(spark, base_dir), log, checkpoint)
-    log = run_started(spark, start, "word STRING, count BIGINT", "recoverable-word-count")
-    return log.select("word", "count")
-
-
 def topic_word_totals_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    log, _ = run_to_changelog(
-        spark, _word_totals_stream(_stream(spark, base_dir)), "word-totals", "update"
-    )
+    start = lambda log, checkpoint: start_topic_word_totals(_stream(spark, base_dir), log, checkpoint)
+    log = run_started(spark, start, "word STRING, count BIGINT", "word-totals")
     return latest_per_key(log, ["word"]).select("word", "count")
 
 
@@ -325,14 +331,7 @@ def json_name_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return log.select("name", "count")
 
 
-def json_name_count_recoverable(spark: SparkSession, base_dir: str) -> DataFrame:
-    start = lambda log, checkpoint: start_json_name_count(_stream(spark, base_dir), log, checkpoint)
-    log = run_started(spark, start, "name STRING, count BIGINT", "json-name-count-recoverable")
-    return log.select("name", "count")
-
-
 def json_name_totals_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    log, _ = run_to_changelog(
-        spark, _name_totals_stream(_stream(spark, base_dir)), "json-name-totals", "update"
-    )
+    start = lambda log, checkpoint: start_json_name_totals(_stream(spark, base_dir), log, checkpoint)
+    log = run_started(spark, start, "name STRING, count BIGINT", "json-name-totals")
     return latest_per_key(log, ["name"]).select("name", "count")

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -118,24 +118,36 @@ def read_lines(spark: SparkSession, path: str, position: str, fmt: str = "parque
     return read_table(spark, path, f"{position} BIGINT, line STRING")
 
 
+def _line() -> Column:
+    """The text of a line without the carriage return that may end it."""
+    return F.when(F.endswith("value", F.lit("\r")), F.expr("left(value, length(value) - 1)")).otherwise(F.col("value"))
+
+
+def stream_text_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw text files as a stream of ``line``; see ``text_lines``."""
+    reader = spark.readStream.option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.text(_stream_location(spark, path)).select(_line().alias("line"))
+
+
 def text_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """Raw text files as ``(file, block, row, line)``, one row per line.
 
-    The lines are exactly as read: no trimming, no trailing newline.  In
+    A line ends at a newline only.  One carriage return just before it is
+    dropped, any other belongs to the text, and nothing is trimmed.  In
     batch, ``(file, block, row)`` orders the lines as they appear in their
     files (``row`` increases within a split), so it can serve as the order of
     a running aggregate and ``(file, block)`` as its bucket.  A stream has no
     row position; add a sequence field to the data when order matters.
     """
     if streaming:
-        return spark.readStream.text(_stream_location(spark, path)).select(
-            F.col("value").alias("line")
-        )
-    return spark.read.text(path).select(
+        return stream_text_lines(spark, path)
+    return spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"),
-        F.col("value").alias("line"),
+        _line().alias("line"),
     )
 
 

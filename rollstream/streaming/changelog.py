@@ -89,6 +89,11 @@ def latest_per_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in values])
 
 
+def current_rows(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that hold after a changelog whose ``withdrawn`` rows take back a key."""
+    return latest_per_key(log, keys).filter("not withdrawn").drop("withdrawn")
+
+
 def start_quarantine(
     rejected: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:

@@ -2,16 +2,9 @@
 
 Each micro-batch runs through the same bucketed aggregates as stored tables
 (``rollstream.operators.aggregates``), so a key holding most rows is spread
-over many tasks.  What a micro-batch adds up to is kept as a table in the
-query's checkpoint folder, one row per key and bucket, and later micro-batches
-start from there:
-
-- ``running/totals-<n>``: totals of micro-batch n alone;
-- ``running/until-<n>``: totals of everything before n, one row per key,
-  written every ``FOLD_EVERY`` micro-batches so that only a few tables are read.
-
-Both are replaced when a micro-batch is repeated after a failure, so nothing
-counts twice.
+over many tasks.  What a micro-batch adds up to is kept beside the query's
+checkpoint (``rollstream.streaming.kept``), one row per key and bucket, and
+later micro-batches start from there.
 """
 
 from __future__ import annotations
@@ -23,9 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollstream.operators.aggregates import Agg, Buckets, order_buckets
-from rollstream.streaming.changelog import changelog_writer
-
-FOLD_EVERY = 32
+from rollstream.streaming.kept import FOLD_EVERY, KeptTable, publish_batches
 
 
 def continued(
@@ -42,23 +33,13 @@ def continued(
 
     Rows of earlier micro-batches come first whatever their order columns say.
     """
-    spark = batch.sparkSession
     rows = batch.withColumn("__batch", F.lit(batch_id).cast("bigint"))
     ranges = order_buckets(order) if bucket is None else bucket
     buckets = Buckets(rows, keys, ["__batch", *order], aggs, [F.col("__batch"), *ranges])
     totals = buckets.totals()
-    stored = spark.read.schema(totals.schema)
-
-    def kept(start: int, end: int) -> list[str]:
-        folds = [f"{folder}/until-{start}"] if start else []
-        return folds + [f"{folder}/totals-{n}" for n in range(start, end)]
-
-    start = batch_id - batch_id % fold_every
-    if start and start == batch_id:
-        earlier = stored.parquet(*kept(start - fold_every, start))
-        buckets.folded(earlier).write.mode("overwrite").parquet(f"{folder}/until-{start}")
-    totals.write.mode("overwrite").parquet(f"{folder}/totals-{batch_id}")
-    return buckets.running(stored.parquet(*kept(start, batch_id + 1))).drop("__batch")
+    table = KeptTable(batch.sparkSession, folder, totals.schema, buckets.folded, fold_every)
+    earlier = table.before(batch_id)
+    return buckets.running(earlier.unionByName(table.add(totals, batch_id))).drop("__batch")
 
 
 def publish_running(
@@ -72,27 +53,17 @@ def publish_running(
     bucket: Sequence[Column] | None = None,
     finish: Callable[[DataFrame], DataFrame] | None = None,
     text_outputs: bool = False,
+    prepare: Callable[[DataFrame, int, str], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Start a query that publishes every row of ``df`` with its running values.
 
-    ``finish`` reshapes the rows before they are written; the other arguments
-    are those of ``rolling`` and ``publish_changelog``.
+    ``finish`` reshapes the rows before they are written, and ``prepare`` each
+    micro-batch before that (see ``publish_batches``); the other arguments are
+    those of ``rolling`` and ``publish_changelog``.
     """
-    write = changelog_writer(path, finish, text_outputs)
-    folder = f"{checkpoint.rstrip('/')}/running"
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Read for the totals and again for the rows.
-        batch.persist()
-        try:
-            write(continued(batch, batch_id, keys, order, aggs, folder, bucket), batch_id)
-        finally:
-            batch.unpersist()
+    def rows(batch: DataFrame, batch_id: int, folder: str) -> DataFrame:
+        out = continued(batch, batch_id, keys, order, aggs, f"{folder}/running", bucket)
+        return finish(out) if finish else out
 
-    return (
-        df.writeStream.foreachBatch(write_batch)
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    return publish_batches(df, rows, path, checkpoint, trigger, text_outputs, prepare)

@@ -127,7 +127,9 @@ def test_split_and_int_match_python(spark, values):
 def test_text_after_or_around_an_object_is_malformed(spark):
     # Messages made up for this test.
     bad = ["{'name':'x'}", '{"name":"a"}}', '{"name":"a"}{"name":"b"}', '{"name":"a"} junk {}', '["name"]', ""]
-    good = ['{"name":"a"}', ' {"name":"a","x":{"name":1}} ', '{"name":null}']
+    # These would add fields of their own to an object around the message.
+    bad += ['{"name":"a"},"x":{"b":1}', '{"name":"a"} ,"message":{"name":"b"}']
+    good = ['{"name":"a"}', ' {"name":"a","x":{"name":1}} ', '{"name":null}', '{"x":{"a":1},"name":"}, "}']
     rows = spark.createDataFrame([(t,) for t in bad + good], "t string")
     field = json_top_level_field("t", "name")["present"]
     found = {r[0]: (r[1], r[2]) for r in rows.select("t", field, is_json_object("t")).collect()}

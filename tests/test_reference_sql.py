@@ -17,6 +17,7 @@ CASES = [
     (people.person_location_inner_join, people.PERSON_LOCATION_INNER_JOIN_SQL),
     (people.person_location_left_join, people.PERSON_LOCATION_LEFT_JOIN_SQL),
     (people.person_location_right_join, people.PERSON_LOCATION_RIGHT_JOIN_SQL),
+    (people.person_directory, people.PERSON_DIRECTORY_SQL),
     (sales.sales_line_parse, sales.SALES_LINE_PARSE_SQL),
     (sales.monthly_profit_stats, sales.MONTHLY_PROFIT_STATS_SQL),
     (sales.average_profit_per_month, sales.AVERAGE_PROFIT_PER_MONTH_SQL),

@@ -37,7 +37,7 @@ def test_jdbc_options():
 def test_text_round_trip_keeps_lines_exact(spark):
     folder = tempfile.mkdtemp(prefix="rollstream-text-")
     src = os.path.join(folder, "in.txt")
-    lines = ["Noman", " Noman", "Noman Joyce", "", "nöman\t"]
+    lines = ["Nella", " Nella", "Nella Orin", "", "nëlla\t"]
     with open(src, "w", encoding="utf-8") as fh:
         fh.write("\n".join(lines) + "\n")
     got = text_lines(spark, src).orderBy("file", "block", "row").collect()
@@ -60,8 +60,8 @@ def test_numbered_text_lines_follow_file_order(spark):
     os.makedirs(src)
     # Made-up names with the awkward cases: padding, case, tabs, empty lines.
     files = {
-        "a.txt": ["Noman", "Joyce", "Noman", "", " Noman", "Nipun\t"],
-        "b.txt": ["noman", "Noman Joyce", "Noman"] * 400,
+        "a.txt": ["Nella", "Orin", "Nella", "", " Nella", "Nuno\t"],
+        "b.txt": ["nella", "Nella Orin", "Nella"] * 400,
         "c.txt": ["Nério", "N", ""],
     }
     for name, rows in files.items():
@@ -84,7 +84,7 @@ def test_numbered_text_lines_follow_file_order(spark):
     out = os.path.join(folder, "out")
     assert names.write_name_count(spark, src, out, input_format="text")
     counts = sorted(r.value for r in spark.read.text(out).collect())
-    assert counts == sorted(["Noman 402", "Nipun\t 1", "Noman Joyce 400", "Nério 1", "N 1"])
+    assert counts == sorted(["Nella 402", "Nuno\t 1", "Nella Orin 400", "Nério 1", "N 1"])
 
 
 def test_user_rows_are_loaded_whole(spark, data_dir):

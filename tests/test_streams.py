@@ -213,7 +213,7 @@ def test_name_totals_from_raw_text_folder(spark, work):
     inbox = os.path.join(work, "in")
     os.makedirs(inbox)
     # Made-up name files arriving one after the other.
-    for i, rows in enumerate([["Noman", "Joyce", "Noman"], ["Nipun", " Noman", "Noman"]]):
+    for i, rows in enumerate([["Nella", "Orin", "Nella"], ["Nuno", " Nella", "Nella"]]):
         with open(os.path.join(inbox, f"names-{i}.txt"), "w", encoding="utf-8") as fh:
             fh.write("\n".join(rows) + "\n")
         t = time.time() - (2 - i) * 10
@@ -221,8 +221,8 @@ def test_name_totals_from_raw_text_folder(spark, work):
     log, cp = os.path.join(work, "log"), os.path.join(work, "cp")
     run_until_caught_up(names.start_name_totals_stream(spark, inbox, log, cp, None, 1, input_format="text"))
     got = latest_per_key(read_changelog(spark, log, _parse_datatype_string("name string, count bigint")), ["name"])
-    assert sorted(map(tuple, got.collect())) == [("Nipun", 1), ("Noman", 3)]
+    assert sorted(map(tuple, got.collect())) == [("Nella", 3), ("Nuno", 1)]
     updates = read_changelog(spark, log, _parse_datatype_string("name string, count bigint"))
     assert sorted((r.batch_id, r.name, r["count"]) for r in updates.collect()) == [
-        (0, "Noman", 2), (1, "Nipun", 1), (1, "Noman", 3)
+        (0, "Nella", 2), (1, "Nella", 3), (1, "Nuno", 1)
     ]
