@@ -18,23 +18,30 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
-_STEP = np.uint64(0x9E3779B97F4A7C15)
+STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, A-Z in lower case, and the first word of each text in them."""
-    data = np.frombuffer(b" ".join([b"", *texts, b""]), dtype=np.uint8)
-    blank = BLANK[data]
+def run_hashes(data: np.ndarray, blank: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, starts and ends of the runs of bytes between blank ones, A-Z in lower case.
+
+    The first and the last byte must be blank.
+    """
     starts = np.flatnonzero(blank[:-1] & ~blank[1:]) + 1
     ends = np.flatnonzero(~blank[:-1] & blank[1:]) + 1
-    first = np.searchsorted(starts, np.cumsum([1, *(len(t) + 1 for t in texts)]))
     if not len(starts):
-        return np.zeros(0, np.uint64), first
+        return np.zeros(0, np.uint64), starts, ends
     sizes = ends - starts
     letters = _BYTES[_LOWER[data[~blank]]]
     at = np.arange(len(letters)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    scale = np.cumprod(np.full(int(sizes.max()), _STEP))
-    return mix(np.add.reduceat(letters * scale[at], np.cumsum(sizes) - sizes)), first
+    scale = np.cumprod(np.full(int(sizes.max()), STEP))
+    return mix(np.add.reduceat(letters * scale[at], np.cumsum(sizes) - sizes)), starts, ends
+
+
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, A-Z in lower case, and the first word of each text in them."""
+    data = np.frombuffer(b" ".join([b"", *texts, b""]), dtype=np.uint8)
+    hashes, starts, _ = run_hashes(data, BLANK[data])
+    return hashes, np.searchsorted(starts, np.cumsum([1, *(len(t) + 1 for t in texts)]))
 
 
 def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
@@ -45,7 +52,7 @@ def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
     words, first = word_hashes(texts)
     rolled = words.copy()
     for k in range(1, width):
-        rolled = mix(rolled[: len(words) - k] * _STEP + words[k:]) if len(words) > k else rolled[:0]
+        rolled = mix(rolled[: len(words) - k] * STEP + words[k:]) if len(words) > k else rolled[:0]
     out = []
     for a, b in zip(first, first[1:]):
         if b - a >= width:
@@ -53,7 +60,7 @@ def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
         elif b > a:
             whole = words[a : a + 1]
             for w in words[a + 1 : b]:
-                whole = mix(whole * _STEP + w)
+                whole = mix(whole * STEP + w)
             out.append(whole + np.uint64(b - a))
         else:
             out.append(words[:0])
