@@ -3,10 +3,11 @@
 1. Documents with equal shingle sets become one representative, so copies of
    one text cost nothing further on.
 2. Representatives that share a key (``shingles.Signer``) are candidates.  In
-   each key's group all are first compared with the smallest id, on their full
-   sets.  A group of n near copies takes n - 1 comparisons, not n * n.
-3. What may be missing are links between members that are not in one component
-   yet.  A bitmap of each set, in which every shingle flips one bit, rules out
+   each key's group all are first compared with one member, on their full sets.
+   Near copies share many keys, and a few of them are chosen in turn, so n of
+   them take a few times n comparisons, not n * n.
+3. What may be missing are links of members that are not in the component of the
+   chosen one yet.  A bitmap of each set, in which every shingle flips one bit, rules out
    most of them: two bitmaps differ in no more bits than the sets differ in
    shingles.  The remaining pairs are compared as well.
 """
@@ -28,6 +29,8 @@ from rollstream.llm.wordpiece import blocks
 BLOCK_BYTES = 1_000_000
 #: 64-bit words of a set's parity bitmap.
 PARITY_WORDS = 32
+#: Members of a large group of near copies that the others are compared with.
+CHOSEN = 8
 
 
 def parity_bits(shingles: np.ndarray) -> np.ndarray:
@@ -103,23 +106,28 @@ def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     copies = saved(linked.join(same, identity).select("doc_id", "id"), "copies")
     members = linked.join(same.select("id").distinct(), F.col("doc_id") == F.col("id"))
     entries = members.select("id", F.explode("keys").alias("key")).distinct()
-    groups = entries.groupBy("key").agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    # Near copies that don't match one chosen member are likely to match another.
+    turn = F.xxhash64("id", F.pmod("key", F.lit(CHOSEN)))
+    groups = entries.groupBy("key").agg(F.min_by("id", turn).alias("chosen"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     shared = saved(entries.join(groups, "key"), "shared-keys")
 
     is_link = F.lit(100) * F.col("n") >= F.lit(percent) * F.col("of")
-    firsts = shared.filter("id <> least").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct()
+    firsts = shared.filter("id <> chosen").select(F.least("id", "chosen").alias("a"), F.greatest("id", "chosen").alias("b")).distinct()
     compared = saved(_compared(saved(firsts, "pairs"), docs, width), "compared")
     found = compared.filter(is_link).select("a", "b")
     parts = connected(found)
 
-    placed = shared.filter("n > 2 and id <> least").join(parts, "id", "left")
-    placed = placed.select("key", "id", F.coalesce("component", "id").alias("component"))
+    placed = shared.filter("n > 2").join(parts, "id", "left")
+    placed = placed.select("key", "id", "chosen", F.coalesce("component", "id").alias("component"))
     # Only groups that hold several components can miss a link.
-    split = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y")
+    main = F.max(F.when(F.col("id") == F.col("chosen"), F.col("component"))).alias("main")
+    split = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), main).filter("x <> y")
     sketches = members.select("id", "n_shingles", "parity", "keys")
-    open_ = saved(placed.join(split.select("key"), "key").join(sketches, "id"), "open-groups")
-    left, right = open_.alias("l"), open_.alias("r")
-    apart = (F.col("l.id") < F.col("r.id")) & (F.col("l.component") != F.col("r.component"))
+    open_ = saved(placed.join(split.select("key", "main"), "key").join(sketches, "id"), "open-groups")
+    # Only members outside the chosen one's component look for links.
+    left, right = open_.filter("component <> main").alias("l"), open_.alias("r")
+    inside = F.col("r.component") == F.col("r.main")
+    apart = (inside | (F.col("l.id") < F.col("r.id"))) & (F.col("l.component") != F.col("r.component"))
     differing = sum(
         (F.bit_count(F.get("l.parity", F.lit(i)).bitwiseXOR(F.get("r.parity", F.lit(i)))) for i in range(PARITY_WORDS)),
         F.lit(0),
@@ -131,7 +139,7 @@ def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     once = F.col("l.key") == F.array_min(F.array_intersect("l.keys", "r.keys"))
     rest = (
         left.join(right, (F.col("l.key") == F.col("r.key")) & apart & near & once)
-        .select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
+        .select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b"))
         .distinct()
     )
     rest = saved(rest.join(compared.select("a", "b"), ["a", "b"], "left_anti"), "pairs")

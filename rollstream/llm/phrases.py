@@ -22,11 +22,12 @@ from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -116,12 +117,15 @@ COUNTS = "length int, bucket bigint, hashes binary, n binary, since binary"
 MERGED = COUNTS + ", places array<int>, done binary, done_n binary"
 
 
-def _scan(shard: DataFrame, reached: np.ndarray, step: int, shards: int, bits: int) -> DataFrame:
+def _shared(spark: SparkSession, reached: np.ndarray) -> Broadcast:
+    return spark.sparkContext.broadcast(zlib.compress(reached.tobytes(), 1))
+
+
+def _scan(shard: DataFrame, reached: Broadcast, step: int, shards: int, bits: int) -> DataFrame:
     """Counts of the phrases to be counted in this step."""
-    shared = shard.sparkSession.sparkContext.broadcast(reached.tobytes())
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = np.frombuffer(shared.value, dtype=np.uint8)
+        table = np.frombuffer(zlib.decompress(reached.value), dtype=np.uint8)
         held: dict[int, list[np.ndarray]] = {}
         size = 0
         for batch in batches:
@@ -211,9 +215,11 @@ def _frequent(words: DataFrame, total: int, least: int, shards: int, place_bits:
     # What was reached in one step is extended for a whole cycle after it.
     while step < max(last, 1) + shards:
         step += 1
-        new = _scan(words.filter(F.col("shard") == (step - 1) % shards), reached, step, shards, bits)
+        shared = _shared(words.sparkSession, reached)
+        new = _scan(words.filter(F.col("shard") == (step - 1) % shards), shared, step, shards, bits)
         new = new if counts is None else new.unionByName(counts.select(*_COLUMNS))
         counts = saved(_merge(new, step, shards, least, len(reached)), "phrase-counts")
+        shared.destroy()
         done = counts if done is None else done.unionByName(counts)
         places = _places(counts)
         places = places[reached[places] == NEVER]
@@ -227,10 +233,10 @@ def _frequent(words: DataFrame, total: int, least: int, shards: int, place_bits:
 
 def _texts(docs: DataFrame, reached: np.ndarray) -> DataFrame:
     """hash, lang and phrase of words and phrases whose parts are frequent, each several times at most."""
-    shared = docs.sparkSession.sparkContext.broadcast(reached.tobytes())
+    shared = _shared(docs.sparkSession, reached)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = np.frombuffer(shared.value, dtype=np.uint8)
+        table = np.frombuffer(zlib.decompress(shared.value), dtype=np.uint8)
         seen: set[int] = set()
         for batch in batches:
             for lang, block in _blocks(batch):
