@@ -44,6 +44,8 @@ NEVER = 255
 #: Phrases counted together by one call, on average, and by one scan before it passes them on.
 BUCKET_PHRASES = 1 << 19
 HELD_PHRASES = 1 << 22
+#: Parts of the texts, of which the first is read for all phrases found.
+PARTS = 8
 
 STOPS = b".,;:!?\n\x0b\x0c\r"
 _STOP = np.isin(np.arange(256), list(STOPS))
@@ -194,11 +196,10 @@ def _shards(docs: DataFrame, shards: int) -> DataFrame:
     return docs.sparkSession.read.schema(schema).parquet(path)
 
 
-def _places(counts: DataFrame) -> np.ndarray:
-    """Distinct places of phrases worth extending, so no more than the table of them has."""
-    places = counts.filter(F.col("length") < LONGEST).select(F.explode("places").alias("place")).distinct()
-    rows = places.groupBy(F.shiftright("place", 12)).agg(F.collect_list("place").alias("places")).collect()
-    return np.concatenate([np.zeros(0, np.int64), *(np.array(r.places) for r in rows)]).astype(np.int64)
+def _distinct(places: DataFrame) -> np.ndarray:
+    """The distinct values of ``place``: no more than the table of places has."""
+    few = places.distinct().groupBy(F.shiftright("place", 12)).agg(F.collect_list("place").alias("places"))
+    return np.concatenate([np.zeros(0, np.int64), *(np.array(r.places) for r in few.collect())]).astype(np.int64)
 
 
 def _unpacked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -221,7 +222,7 @@ def _frequent(words: DataFrame, total: int, least: int, shards: int, place_bits:
         counts = saved(_merge(new, step, shards, least, len(reached)), "phrase-counts")
         shared.destroy()
         done = counts if done is None else done.unionByName(counts)
-        places = _places(counts)
+        places = _distinct(counts.filter(F.col("length") < LONGEST).select(F.explode("places").alias("place")))
         places = places[reached[places] == NEVER]
         reached[places] = step
         last = step if len(places) else last
@@ -231,24 +232,25 @@ def _frequent(words: DataFrame, total: int, least: int, shards: int, place_bits:
     return pairs.filter(F.col("n") >= least), reached
 
 
-def _texts(docs: DataFrame, reached: np.ndarray) -> DataFrame:
-    """hash, lang and phrase of words and phrases whose parts are frequent, each several times at most."""
-    shared = _shared(docs.sparkSession, reached)
+def _texts(docs: DataFrame, reached: np.ndarray, hashes: DataFrame) -> DataFrame:
+    """hash, lang and phrase of the words and phrases with these ``hashes`` that occur in ``docs``."""
+    bits = len(reached).bit_length() - 1
+    wanted = np.zeros(len(reached), dtype=np.uint8)
+    wanted[_distinct(hashes.select(F.shiftrightunsigned("hash", 64 - bits).alias("place")))] = 1
+    tables = [_shared(docs.sparkSession, t) for t in (reached, wanted)]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = np.frombuffer(zlib.decompress(shared.value), dtype=np.uint8)
+        table, asked = (np.frombuffer(zlib.decompress(t.value), dtype=np.uint8) for t in tables)
         seen: set[int] = set()
         for batch in batches:
             for lang, block in _blocks(batch):
                 words, raw, starts, ends = _words(lang, block)
-                at = np.flatnonzero(words)
+                single = np.flatnonzero(words)
                 rows = []
-                for length, at, hashes in [(1, at, words[at]), *((k, a, h) for k, a, h, _ in _extended(words, table))]:
-                    if length < LONGEST:
-                        known = table[_place(hashes, len(table))] != NEVER
-                        at, hashes = at[known], hashes[known]
-                    each, first = np.unique(hashes.view(np.int64), return_index=True)
-                    for h, a in zip(each.tolist(), at[first].tolist()):
+                for length, at, found in [(1, single, words[single]), *((k, a, h) for k, a, h, _ in _extended(words, table))]:
+                    known = asked[_place(found, len(asked))] > 0
+                    each, first = np.unique(found[known].view(np.int64), return_index=True)
+                    for h, a in zip(each.tolist(), at[known][first].tolist()):
                         if h not in seen:
                             seen.add(h)
                             phrase = b" ".join([raw[starts[i] : ends[i]] for i in range(a, a + length)])
@@ -257,7 +259,22 @@ def _texts(docs: DataFrame, reached: np.ndarray) -> DataFrame:
                 if len(seen) > HELD_PHRASES:
                     seen.clear()
 
-    return docs.mapInPandas(run, "hash bigint, lang string, phrase string")
+    found = docs.mapInPandas(run, "hash bigint, lang string, phrase string")
+    once = found.groupBy("hash").agg(F.min(F.struct("lang", "phrase")).alias("text"))
+    return saved(once.join(hashes, "hash").select("text.lang", "text.phrase", "hash", "n"), "phrases")
+
+
+def _read(docs: DataFrame, reached: np.ndarray, counts: DataFrame) -> DataFrame:
+    """lang, phrase and n of all phrases in ``counts``.
+
+    What is frequent turns up in a part of the texts already; the rest of them
+    is only searched for what did not.
+    """
+    counts = saved(counts, "counts")
+    in_part = F.pmod(F.xxhash64("text"), F.lit(PARTS)) == 0
+    first = _texts(docs.filter(in_part), reached, counts)
+    rest = _texts(docs.filter(~in_part), reached, counts.join(first, "hash", "left_anti"))
+    return first.unionByName(rest).drop("hash")
 
 
 def _scored(found: DataFrame) -> DataFrame:
@@ -306,8 +323,7 @@ def collocations(
     sizes = saved(words.groupBy("lang").agg(F.sum("n").alias("all")), "languages")
     total = sizes.agg(F.sum("all")).first()[0] or 0
     counts, reached = _frequent(words, total, least, shards, place_bits)
-    texts_of = _texts(texts, reached).groupBy("hash").agg(F.min(F.struct("lang", "phrase")).alias("text"))
-    found = saved(counts.join(texts_of, "hash").select("text.lang", "text.phrase", "n"), "phrases")
+    found = _read(texts, reached, counts)
     kept = _scored(found).join(_inner(found), ["lang", "phrase"], "left")
     kept = kept.filter("longer is null or 100 * cast(longer as decimal(20, 0)) < 80 * cast(a as decimal(20, 0))")
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
