@@ -11,6 +11,11 @@ in three bounded passes instead of one pass over a whole key:
    row per bucket), giving the value before the bucket;
 3. every row's result is ``fn(before, local)``.
 
+``reduce_in_order`` takes any function instead: it reads each key's rows in order
+and holds one accumulator at a time, so it needs no more memory for a long key,
+but one task works through a key alone.  ``fold_in_order`` is the same for steps
+that take many rows at once.
+
 The folds call ``fn`` once per row in Python (that is the nature of an
 arbitrary function); use ``operators.aggregates.rolling`` whenever the fold
 is made of counts, sums, extremes or first values, which stay in the JVM.
@@ -19,7 +24,7 @@ is made of counts, sums, extremes or first values, which stay in the JVM.
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -64,6 +69,51 @@ def _clean(value):
     return value.item() if hasattr(value, "item") else value
 
 
+def fold_in_order(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    step: Callable[[object, pd.DataFrame], tuple[object, pd.DataFrame]],
+    schema: StructType | str,
+) -> DataFrame:
+    """What ``step`` makes of each key's rows, read in ``order``.
+
+    ``step(state, rows)`` gets some consecutive rows of one key and the state
+    that the rows before them left, None at first.  It returns the new state and
+    rows of ``schema``.  Null keys form one group.
+    """
+    keys = list(keys)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last, state = None, None
+        for batch in batches:
+            for key, rows in batch.groupby(keys, sort=False, dropna=False):
+                key = tuple(map(_clean, key))
+                state, out = step(state if key == last else None, rows)
+                last = key
+                yield out
+
+    return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInPandas(run, schema)
+
+
+def reduce_in_order(df: DataFrame, keys: Sequence[str], order: str, fn: Callable[[dict, dict], dict]) -> DataFrame:
+    """``rolling_reduce`` for a function that need not be associative."""
+    values = [c for c in df.columns if c != order]
+    schema = StructType([df.schema[c] for c in values])
+
+    def step(acc: dict | None, rows: pd.DataFrame) -> tuple[dict, pd.DataFrame]:
+        out = []
+        for row in rows[values].to_dict("records"):
+            row = {k: _clean(v) for k, v in row.items()}
+            acc = row if acc is None else fn(acc, row)
+            out.append(acc)
+        result = _frame(out, schema, values)
+        result.insert(0, order, rows[order].to_numpy())
+        return acc, result
+
+    return fold_in_order(df, keys, [order], step, StructType([df.schema[order], *schema.fields]))
+
+
 def rolling_reduce(
     df: DataFrame,
     keys: Sequence[str],

@@ -22,19 +22,22 @@ def distinct_estimate(df: DataFrame, column: str, relative_error: float = 0.01)
     )
 
 
-def frequent_items(
-    counts: DataFrame,
-    item: str,
-    count: str,
-    support: float,
-) -> DataFrame:
-    """Items whose count is at least ``support`` times the total count.
-
-    ``counts`` holds one row per item (a per-item counter is the bounded
-    state per item).  The total is an uncorrelated scalar subquery, so no row
-    is broadcast or cross joined.
+#: Items with a counter of their own in a sketch, the most that Spark allows.
+TRACKED = 1_000_000
+
+
+def frequent_items(df: DataFrame, item: str, support: float, tracked: int = TRACKED) -> DataFrame:
+    """``(item, est_count)`` of items that make up a share of about ``support`` of all rows.
+
+    All items with at least that share are found, and none with less than half
+    of it.  Each task keeps ``tracked`` counters at most, however many different
+    items there are.  Counts are exact up to three quarters as many items; with
+    more they are off by less than 3.5 / ``tracked`` of all rows.
     """
-    total = counts.select(F.sum(count)).scalar()
-    return counts.filter(F.col(count) >= F.lit(support) * total).select(
-        item, F.col(count).cast("double").alias("est_count")
+    listed = int(2 / support) + 1
+    found = df.agg(F.expr(f"approx_top_k(`{item}`, {listed}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total"))
+    each = found.select("total", F.inline("top"))
+    # Halfway between the two limits.
+    return each.filter(F.col("count") >= F.lit(0.75 * support) * F.col("total")).select(
+        F.col("item").alias(item), F.col("count").cast("double").alias("est_count")
     )

@@ -72,7 +72,8 @@ def tag_sales(lines: DataFrame, text: str = "line") -> DataFrame:
 def tag_dated_sales(lines: DataFrame, text: str = "line") -> DataFrame:
     """Sales lines by their date, ``dd-MM-yyyy`` or ``dd/MM/yyyy``; the month's name is ignored.
 
-    Adds ``month_start DATE``, ``category``, ``profit INT`` and ``reason``.
+    Adds ``month_start DATE``, ``day DATE``, ``category``, ``product``, ``profit
+    INT`` and ``reason``.
     """
 
     def make(parts: Column) -> Column:
@@ -81,7 +82,9 @@ def tag_dated_sales(lines: DataFrame, text: str = "line") -> DataFrame:
         day = F.when(date.rlike(r"\A[0-9]{2}([-/])[0-9]{2}\1[0-9]{4}\z"), iso.try_cast("date"))
         return F.struct(
             F.trunc(day, "month").alias("month_start"),
+            day.alias("day"),
             F.get(parts, 2).alias("category"),
+            F.get(parts, 3).alias("product"),
             profit.alias("profit"),
             F.when(F.size(parts) < 5, F.lit("short"))
             .when(profit.isNull(), F.lit("bad_int"))

@@ -196,13 +196,8 @@ FREQUENT_SUPPORT = 0.001
 
 
 def topic_word_frequency_approx(spark: SparkSession, base_dir: str) -> DataFrame:
-    """``(word, est_count)`` for words holding at least 0.1% of all tokens.
-
-    Counts are exact (one counter per word, combined on the map side), so
-    every reported count is within any error bound and the cut at the
-    support threshold is exact.
-    """
-    return frequent_items(topic_word_totals(spark, base_dir), "word", "count", FREQUENT_SUPPORT)
+    """``(word, est_count)`` for words holding at least 0.1% of all tokens, from a sketch of bounded size."""
+    return frequent_items(_words(spark, base_dir), "word", FREQUENT_SUPPORT)
 
 
 def json_name_extract(spark: SparkSession, base_dir: str) -> DataFrame:

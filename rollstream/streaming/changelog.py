@@ -94,6 +94,34 @@ def current_rows(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest_per_key(log, keys).filter("not withdrawn").drop("withdrawn")
 
 
+def write_snapshot(log: DataFrame, keys: Sequence[str], path: str) -> int | None:
+    """Save the last row of each key under ``path`` and return the last micro-batch in it.
+
+    ``log`` is what ``read_since_snapshot`` or ``read_changelog`` returns.
+    Nothing is written for an empty log.
+    """
+    last = log.agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        values = [c for c in log.columns if c not in keys]
+        rows = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("__row"))
+        rows.select(*keys, "__row.*").write.mode("overwrite").parquet(f"{path.rstrip('/')}/until={last}")
+    return last
+
+
+def read_since_snapshot(
+    spark: SparkSession, path: str, schema: StructType, snapshots: str, until: int
+) -> DataFrame:
+    """The snapshot of micro-batch ``until`` and all updates after it, in place of the whole log.
+
+    ``latest_per_key`` and ``current_rows`` give the same rows for both.  A
+    micro-batch that is published again after its snapshot doesn't count twice:
+    only later ones are read from the log.
+    """
+    later = read_changelog(spark, path, schema).filter(F.col("batch_id") > until)
+    full = StructType([*schema.fields, StructField("batch_id", LongType())])
+    return spark.read.schema(full).parquet(f"{snapshots.rstrip('/')}/until={until}").unionByName(later)
+
+
 def start_quarantine(
     rejected: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
