@@ -66,7 +66,7 @@ def library_encoder(content: bytes) -> ChunkEncoder:
             return [b"".join([stored[t.id] for t in model.tokenize(v)]) for v in visible]
 
         _encoders.clear()
-        _encoders[key] = ChunkEncoder(encode_pieces)
+        _encoders[key] = ChunkEncoder(encode_pieces, most=500_000)
     return _encoders[key]
 
 
