@@ -5,7 +5,10 @@
 2. Representatives that share a key (``shingles.Signer``) are candidates.  In
    each key's group all are first compared with the smallest id, on their full
    sets.  A group of n near copies takes n - 1 comparisons, not n * n.
-3. What may be missing are links between members that are not in one component
+3. The smallest id may be an unusual copy that few others match.  Those that
+   don't are compared with the member most like it as well: in a group of copies
+   of one text that is the one with the fewest changes, which most others match.
+4. What may be missing are links between members that are not in one component
    yet.  A bitmap of each set, in which every shingle flips one bit, rules out
    most of them: two bitmaps differ in no more bits than the sets differ in
    shingles.  The remaining pairs are compared as well.
@@ -17,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollstream.llm.components import connected
@@ -86,6 +89,26 @@ def _compared(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     return shared.select("a", "b", "n", (F.col("m") - F.col("n")).alias("of"))
 
 
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether the bitmaps of rows ``a`` and ``b`` allow a link between their sets."""
+    differing = sum(
+        (F.bit_count(F.get(f"{a}.parity", F.lit(i)).bitwiseXOR(F.get(f"{b}.parity", F.lit(i)))) for i in range(PARITY_WORDS)),
+        F.lit(0),
+    )
+    # Linked sets of sizes m and n differ in at most (m + n) * (1 - p) / (1 + p) shingles.
+    sizes = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
+    return F.lit(100 + percent) * differing <= F.lit(100 - percent) * sizes
+
+
+def _central_pairs(compared: DataFrame, is_link: Column, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each member that its group's smallest id doesn't match with the member most like that id."""
+    likeness = F.struct(F.col("n") / F.col("of"), -F.col("b"))
+    central = compared.groupBy("a").agg(F.max_by("b", likeness).alias("central"))
+    apart = compared.filter(~is_link).join(central, "a").filter("b <> central").select("b", "central").distinct()
+    both = apart.join(sketches.alias("l"), F.col("central") == F.col("l.id")).join(sketches.alias("r"), F.col("b") == F.col("r.id"))
+    return both.filter(_may_link("l", "r", percent)).select(F.least("b", "central").alias("a"), F.greatest("b", "central").alias("b")).distinct()
+
+
 def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The group of near duplicates of every document.
 
@@ -109,28 +132,23 @@ def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     is_link = F.lit(100) * F.col("n") >= F.lit(percent) * F.col("of")
     firsts = shared.filter("id <> least").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct()
     compared = saved(_compared(saved(firsts, "pairs"), docs, width), "compared")
-    found = compared.filter(is_link).select("a", "b")
+    sketches = members.select("id", "n_shingles", "parity", "keys")
+    central = saved(_central_pairs(compared, is_link, sketches, percent), "pairs")
+    compared = compared.union(saved(_compared(central, docs, width), "compared"))
+    found = compared.filter(is_link).select("a", "b").distinct()
     parts = connected(found)
 
     placed = shared.filter("n > 2 and id <> least").join(parts, "id", "left")
     placed = placed.select("key", "id", F.coalesce("component", "id").alias("component"))
     # Only groups that hold several components can miss a link.
     split = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y")
-    sketches = members.select("id", "n_shingles", "parity", "keys")
     open_ = saved(placed.join(split.select("key"), "key").join(sketches, "id"), "open-groups")
     left, right = open_.alias("l"), open_.alias("r")
     apart = (F.col("l.id") < F.col("r.id")) & (F.col("l.component") != F.col("r.component"))
-    differing = sum(
-        (F.bit_count(F.get("l.parity", F.lit(i)).bitwiseXOR(F.get("r.parity", F.lit(i)))) for i in range(PARITY_WORDS)),
-        F.lit(0),
-    )
-    # Linked sets of sizes m and n differ in at most (m + n) * (1 - p) / (1 + p) shingles.
-    sizes = F.col("l.n_shingles") + F.col("r.n_shingles")
-    near = F.lit(100 + percent) * differing <= F.lit(100 - percent) * sizes
     # A pair with several keys in common is made once, by the least of them.
     once = F.col("l.key") == F.array_min(F.array_intersect("l.keys", "r.keys"))
     rest = (
-        left.join(right, (F.col("l.key") == F.col("r.key")) & apart & near & once)
+        left.join(right, (F.col("l.key") == F.col("r.key")) & apart & _may_link("l", "r", percent) & once)
         .select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
         .distinct()
     )

@@ -43,3 +43,19 @@ def test_groups_equal_brute_force(spark, variants):
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
     found = near_dedup.near_groups(docs, width=2).select("doc_id", "component_id").collect()
     assert dict(map(tuple, found)) == components(texts, 2)
+
+
+def test_comparisons_grow_in_proportion(spark, monkeypatch):
+    made = {}
+    compare = near_dedup._compared
+    for copies in (150, 300):
+        rng = random.Random(copies)
+        # The first document has more changes than the others, so that few match it.
+        texts = near_copies(rng, 1, changed=(9, 9)) + near_copies(rng, copies, changed=(1, 5))
+        docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+        pairs = made.setdefault(copies, [])
+        monkeypatch.setattr(near_dedup, "_compared", lambda df, *rest: pairs.append(df.count()) or compare(df, *rest))
+        found = near_dedup.near_groups(docs, width=2).select("doc_id", "component_id").collect()
+        assert dict(map(tuple, found)) == components(texts, 2)
+    # Comparing all pairs would make four times as many.
+    assert sum(made[300]) < 2.5 * sum(made[150])
