@@ -1,4 +1,4 @@
-"""A cuckoo filter over live digests, with their contents beside it."""
+"""An index of live digests: a cuckoo filter whose buckets also hold the contents."""
 
 from __future__ import annotations
 
@@ -9,94 +9,98 @@ SLOTS = 4
 MAX_KICKS = 200
 
 
-class CuckooFilter:
-    """Approximate set of 64-bit hashes that also supports deletion.
+class DigestIndex:
+    """Values by digest, with insertion, replacement and deletion.
 
-    Each hash leaves a 16-bit mark in one of two buckets.  A lookup can be
-    wrong only by finding a mark that another hash left.
+    A digest leaves a 16-bit mark in one of two buckets, with its digest and
+    value in the same slot.  A lookup reads the marks of the two buckets; the
+    digest behind a matching mark tells a hit from a coincidence.
     """
 
-    def __init__(self, capacity: int):
-        self.buckets = 1 << max(2, (capacity * 5 // 4 // SLOTS).bit_length())
-        self.marks = array("H", bytes(2 * SLOTS * self.buckets))
+    def __init__(self, capacity: int = 1024):
+        self._empty(max(4, 1 << (capacity * 5 // 4 // SLOTS).bit_length()))
+
+    def _empty(self, buckets: int) -> None:
+        self.buckets, self.live = buckets, 0
+        self.marks = array("H", bytes(2 * SLOTS * buckets))
+        self.contents: list[tuple[bytes, tuple] | None] = [None] * (SLOTS * buckets)
 
-    def _places(self, key: int) -> tuple[int, int, int]:
-        mark = (key >> 48) or 1
-        here = key & (self.buckets - 1)
-        return mark, here, self._other(here, mark)
+    def __len__(self) -> int:
+        return self.live
+
+    def _place(self, digest: bytes) -> tuple[int, int]:
+        """The mark of a digest, never 0, and its first bucket."""
+        return int.from_bytes(digest[:2], "little") or 1, int.from_bytes(digest[2:10], "little") & (self.buckets - 1)
 
     def _other(self, bucket: int, mark: int) -> int:
         # Works both ways: the other bucket of the other bucket is this one.
         return (bucket ^ (mark * 0x5BD1E995)) & (self.buckets - 1)
 
-    def _swap(self, bucket: int, old: int, new: int) -> bool:
+    def _slot(self, digest: bytes) -> int | None:
+        mark, bucket = self._place(digest)
+        for start in (bucket * SLOTS, self._other(bucket, mark) * SLOTS):
+            for at in range(start, start + SLOTS):
+                if self.marks[at] == mark and self.contents[at][0] == digest:
+                    return at
+        return None
+
+    def _settle(self, bucket: int, mark: int, content: tuple[bytes, tuple]) -> bool:
+        """Take a free slot of ``bucket``, if it has one."""
         for at in range(bucket * SLOTS, bucket * SLOTS + SLOTS):
-            if self.marks[at] == old:
-                self.marks[at] = new
+            if not self.marks[at]:
+                self.marks[at], self.contents[at] = mark, content
+                self.live += 1
                 return True
         return False
 
-    def __contains__(self, key: int) -> bool:
-        mark, a, b = self._places(key)
-        return mark in self.marks[a * SLOTS : a * SLOTS + SLOTS] or mark in self.marks[b * SLOTS : b * SLOTS + SLOTS]
-
-    def insert(self, key: int) -> bool:
-        """Add ``key``; False when the table is too full and has to be rebuilt."""
-        mark, a, b = self._places(key)
-        if self._swap(a, 0, mark) or self._swap(b, 0, mark):
-            return True
-        bucket = b
+    def _insert(self, content: tuple[bytes, tuple]) -> tuple[bytes, tuple] | None:
+        """Store a new digest; returns the content left without a slot when the table is too full."""
+        mark, bucket = self._place(content[0])
+        if self._settle(bucket, mark, content):
+            return None
         for kick in range(MAX_KICKS):
+            bucket = self._other(bucket, mark)
+            if self._settle(bucket, mark, content):
+                return None
             at = bucket * SLOTS + kick % SLOTS
             mark, self.marks[at] = self.marks[at], mark
-            bucket = self._other(bucket, mark)
-            if self._swap(bucket, 0, mark):
-                return True
-        return False
-
-    def delete(self, key: int) -> None:
-        """Remove a key that was inserted before."""
-        mark, a, b = self._places(key)
-        if not self._swap(a, mark, 0):
-            self._swap(b, mark, 0)
-
-
-class DigestIndex:
-    """Values by digest: the filter answers most lookups, the contents confirm the hits."""
-
-    def __init__(self, capacity: int = 1024):
-        self.filter = CuckooFilter(capacity)
-        self.contents: dict[bytes, tuple] = {}
-
-    def __len__(self) -> int:
-        return len(self.contents)
-
-    @staticmethod
-    def _key(digest: bytes) -> int:
-        return int.from_bytes(digest[:8], "little")
+            content, self.contents[at] = self.contents[at], content
+        return content
 
     def get(self, digest: bytes) -> tuple | None:
-        return self.contents.get(digest) if self._key(digest) in self.filter else None
+        at = self._slot(digest)
+        return None if at is None else self.contents[at][1]
 
     def put(self, digest: bytes, value: tuple) -> None:
         """Insert a digest, or give a live one another value."""
-        new = self.get(digest) is None
-        self.contents[digest] = value
-        if new and not self.filter.insert(self._key(digest)):
-            self._grow()
+        at = self._slot(digest)
+        if at is not None:
+            self.contents[at] = (digest, value)
+            return
+        left = self._insert((digest, value))
+        if left:
+            self._grow(left)
 
     def delete(self, digest: bytes) -> tuple:
-        self.filter.delete(self._key(digest))
-        return self.contents.pop(digest)
-
-    def oldest(self) -> Iterator[bytes]:
-        return iter(self.contents)
-
-    def _grow(self) -> None:
-        """Rebuild the filter, larger, from the stored digests."""
-        capacity = self.filter.buckets * SLOTS
+        """Remove a live digest and return its value."""
+        at = self._slot(digest)
+        if at is None:
+            raise KeyError(digest)
+        value = self.contents[at][1]
+        self.marks[at], self.contents[at] = 0, None
+        self.live -= 1
+        return value
+
+    def __iter__(self) -> Iterator[bytes]:
+        """All live digests; the index must not change meanwhile."""
+        return (content[0] for content in self.contents if content)
+
+    def _grow(self, left: tuple[bytes, tuple]) -> None:
+        """Move the stored contents, and the one left over, to a table with enough room."""
+        stored = [content for content in self.contents if content] + [left]
+        buckets = self.buckets
         while True:
-            capacity *= 2
-            self.filter = CuckooFilter(capacity)
-            if all(self.filter.insert(self._key(d)) for d in self.contents):
+            buckets *= 2
+            self._empty(buckets)
+            if not any(map(self._insert, stored)):
                 return

@@ -3,14 +3,14 @@
 Copies are first merged where they are read, so a text that makes up a third
 of all rows costs one row per task in the shuffle.  The merged rows are then
 dealt out by digest and merged again.  Either pass holds a bounded number of
-live digests: beyond it the oldest are written out and deleted from the index.
-The second pass reads in digest order, so a deleted digest cannot come back.
+live digests: beyond it all but the one just read are written out and deleted
+from the index.  The second pass reads in digest order, so a deleted digest
+cannot come back.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,9 +27,8 @@ def merge_copies(batches: Iterator[pd.DataFrame], max_live: int = MAX_LIVE) -> I
     """Merge rows of equal digest: the largest id stays and sizes add up."""
     index = DigestIndex(max_live)
 
-    def release(n: int) -> pd.DataFrame:
-        gone = list(islice(index.oldest(), n))
-        rows = [(d, *index.delete(d)) for d in gone]
+    def release(stays: bytes | None = None) -> pd.DataFrame:
+        rows = [(d, *index.delete(d)) for d in list(index) if d != stays]
         return pd.DataFrame(rows, columns=["digest", "keep_id", "group_size"]).astype({"keep_id": "Int64"})
 
     for batch in batches:
@@ -42,9 +41,9 @@ def merge_copies(batches: Iterator[pd.DataFrame], max_live: int = MAX_LIVE) -> I
                 size += known[1]
             index.put(digest, (doc_id, size))
             if len(index) > max_live:
-                yield release(max_live // 2)
-    while len(index):
-        yield release(10_000)
+                yield release(digest)
+    if len(index):
+        yield release()
 
 
 def text_digest(text: Column) -> Column:
