@@ -143,6 +143,41 @@ def test_mix_meets_targets(spark, none):
     assert mixing.repeated_documents(none).count() == 0
 
 
+def filled(sizes, weights, epochs=3):
+    """Targets by plain water-filling: whoever would get too much is set to the cap, the rest is shared anew."""
+    capped = set()
+    while True:
+        left = sum(sizes.values()) - sum(epochs * sizes[s] for s in capped)
+        share = {s: left * weights[s] / sum(w for t, w in weights.items() if t not in capped) for s in sizes if s not in capped}
+        over = {s for s, x in share.items() if x > epochs * sizes[s]}
+        if not over:
+            return share | {s: epochs * sizes[s] for s in capped}
+        capped |= over
+
+
+def test_mixed_rows_meet_plain_water_filling(spark):
+    rng = random.Random(8)
+    names = ["a"] * 15 + ["b"] * 40 + ["c"] * 900 + ["d"] * 300 + [None] * 200
+    rows = [(i, s, " ".join(["w"] * rng.randint(0, 12)), i) for i, s in enumerate(names)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string, size int")
+    sizes = Counter()
+    for _, s, text, _ in rows:
+        sizes[s] += len(text.split())
+    want = filled(sizes, {"a": 1, "b": 2, "c": 3, "d": 1, None: 2})
+    assert want["b"] == 3 * sizes["b"] and want["c"] < 3 * sizes["c"]
+    mixed = mixing.repeated_documents(docs)
+    assert mixed.columns == docs.columns
+    taken, times = Counter(), Counter()
+    for r in mixed.collect():
+        assert tuple(r) == rows[r.doc_id]
+        taken[r.source] += len(r.text.split())
+        times[r.doc_id] += 1
+    assert all(abs(taken[s] - want[s]) <= 6 for s in want)
+    for name in want:
+        counts = {times[i] for i, s, *_ in rows if s == name}
+        assert max(counts) <= 3 and max(counts) - min(counts) <= 1
+
+
 def test_shards_have_gapless_slots_and_grow_by_moving_in(spark, docs, none):
     many = spark.range(20000).selectExpr("id as doc_id", "cast(id as string) text")
     found = sharding.shard_documents(many, sharding.shard_tree(), sharding.shard_tree(added=1)).collect()
