@@ -1,10 +1,11 @@
-"""Which broker messages have arrived: unbroken runs of offsets per topic partition."""
+"""How broker messages arrive: unbroken runs of offsets, and how late messages are, per topic partition."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rollstream.operators.aggregates import max_of, rolling, sum_of
 from rollstream.plans._io import load
 from rollstream.sources.tables import TOPIC_MESSAGES
 
@@ -57,3 +58,32 @@ def offset_runs(records: DataFrame, bucket: int = OFFSET_BUCKET) -> DataFrame:
 def topic_offset_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs of offsets in the stored messages, to show lost messages as gaps."""
     return offset_runs(load(spark, base_dir, "topic_messages", TOPIC_MESSAGES))
+
+
+def lateness(records: DataFrame, bucket: int = OFFSET_BUCKET) -> DataFrame:
+    """How far messages lag behind newer ones with a smaller offset, to choose a stream's watermark.
+
+    A message's delay is the latest timestamp up to it minus its own, in
+    microseconds.  Returns topic, partition, messages, late (those with a delay
+    above 0), delay_99 (the smallest delay that at least 99% don't exceed) and
+    delay_max.  Copies of a message count once.  ``bucket`` offsets of a
+    partition, or a second of delays, are put in order by one task.
+    """
+    messages = records.groupBy(*PARTITION, "offset").agg(F.max("timestamp").alias("timestamp"))
+    latest = rolling(messages, PARTITION, ["offset"], [max_of("timestamp", "latest")], bucket_width=bucket)
+    delay = (F.unix_micros("latest") - F.unix_micros("timestamp")).alias("delay")
+    delays = latest.groupBy(*PARTITION, delay).agg(F.count(F.lit(1)).alias("n"))
+    reached = rolling(delays, PARTITION, ["delay"], [sum_of("n", "reached")], bucket_width=1_000_000)
+    whole = delays.groupBy(*PARTITION).agg(F.sum("n").alias("messages"))
+    enough = F.col("reached") * 100 >= F.col("messages") * 99
+    return reached.join(whole, PARTITION).groupBy(*PARTITION).agg(
+        F.max("messages").alias("messages"),
+        F.coalesce(F.sum(F.when(F.col("delay") > 0, F.col("n"))), F.lit(0)).alias("late"),
+        F.min(F.when(enough, F.col("delay"))).alias("delay_99"),
+        F.max("delay").alias("delay_max"),
+    )
+
+
+def topic_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How late the stored messages of each topic partition are."""
+    return lateness(load(spark, base_dir, "topic_messages", TOPIC_MESSAGES))

@@ -43,24 +43,43 @@ def test_person_location_job(spark, small, out):
     assert spark.read.parquet(out + "-bad").count() > 0
 
 
+def sales_by_month(spark, base_dir):
+    months = {}
+    for r in sales.sales_line_parse(spark, base_dir).orderBy("seq").collect():
+        months.setdefault(r.month, []).append(r)
+    return months
+
+
 def test_monthly_stats_five_outputs(spark, small, out):
     sales.write_monthly_profit_stats(spark, table_path(small, "profit_lines"), out)
     folders = sorted(f for f in os.listdir(out) if f.startswith("output="))
     assert folders == ["output=max", "output=maxBy", "output=min", "output=minBy", "output=sum"]
-    n = sales.monthly_profit_stats(spark, small).count()
-    for o in ["sum", "min", "minBy", "max", "maxBy"]:
-        lines = read_lines(os.path.join(out, f"output={o}"))
-        assert len(lines) == n
-        assert all(line.startswith("(") and line.endswith(")") for line in lines)
+    want = {o: [] for o in ["sum", "min", "minBy", "max", "maxBy"]}
+    for month, found in sales_by_month(spark, small).items():
+        category, product = found[0].category, found[0]["product"]
+        for n in range(1, len(found) + 1):
+            # Of equal profits the first sale counts, as with min and max over a list.
+            low, high = min(found[:n], key=lambda r: r.profit), max(found[:n], key=lambda r: r.profit)
+            for output, profit in (("sum", sum(r.profit for r in found[:n])), ("min", low.profit), ("max", high.profit)):
+                want[output].append(f"({month},{category},{product},{profit})")
+            for output, r in (("minBy", low), ("maxBy", high)):
+                want[output].append(f"({month},{r.category},{r['product']},{r.profit})")
+    for output, lines in want.items():
+        assert sorted(read_lines(os.path.join(out, f"output={output}"))) == sorted(lines)
+    assert want["min"] != want["minBy"] and want["max"] != want["maxBy"]
 
 
 def test_average_and_loop_lines(spark, small, out):
     sales.write_average_profit(spark, table_path(small, "profit_lines"), out)
-    lines = read_lines(out)
-    assert len(lines) == sales.average_profit_per_month(spark, small).count()
-    assert all("," in line and "." in line for line in lines)
+    want = []
+    for month, found in sales_by_month(spark, small).items():
+        means = [sum(r.profit for r in found[:n]) / n for n in range(1, len(found) + 1)]
+        want += [(month, mean) for mean in means]
+    lines = [line[1:-1].rsplit(",", 1) for line in read_lines(out)]
+    assert sorted((month, float(mean)) for month, mean in lines) == sorted(want)
     loop.write_count_up_to_ten(spark, table_path(small, "loop_seeds"), out + "-loop")
-    assert all(line.startswith("(10,") for line in read_lines(out + "-loop"))
+    seeds = spark.read.parquet(table_path(small, "loop_seeds")).collect()
+    assert sorted(read_lines(out + "-loop")) == sorted(f"(10,{r.steps + 10 - r.value})" for r in seeds)
 
 
 def test_odd_even_outputs(spark, small, out):
