@@ -92,12 +92,14 @@ def _extended(words: np.ndarray, reached: np.ndarray) -> Iterator[tuple[int, np.
     """Length, positions, hashes and first scan of the phrases whose parts have been reached."""
     at = np.flatnonzero(words)
     hashes = words[at]
+    first = np.ones(len(at), dtype=np.int64)
     for length in range(2, LONGEST + 1):
         since = reached[_place(hashes, len(reached))]
         known = since != NEVER
-        at, hashes, since = at[known], hashes[known], since[known]
+        # A phrase can share its place with one reached before its own first scan.
+        at, hashes, first = at[known], hashes[known], np.maximum(first[known], since[known].astype(np.int64) + 1)
         both = np.flatnonzero(np.diff(at) == 1)
-        first = np.maximum(since[both], since[both + 1]).astype(np.int64) + 1
+        first = np.maximum(first[both], first[both + 1])
         at = at[both]
         hashes = mix(hashes[both] * STEP + words[at + length - 1])
         yield length, at, hashes, first

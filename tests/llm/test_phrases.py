@@ -61,6 +61,13 @@ def test_shared_places_change_no_count(spark, rows):
     assert sorted(map(tuple, phrases.collocations(docs, 5, place_bits=4).collect())) == plain(rows, 5, 2000)
 
 
+def test_phrases_of_one_text_are_counted_whole_beside_shared_places(spark):
+    often = " ".join(f"w{i}" for i in range(60))
+    rows = [(i, f"{often}. " * 5 + ", ".join(" ".join([f"x{i}_{k}"] * 12) for k in range(20)), "en") for i in range(6)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 6), "doc_id bigint, text string, lang string")
+    assert sorted(map(tuple, phrases.collocations(docs, 5, place_bits=10).collect())) == plain(rows, 5, 2000)
+
+
 def test_no_documents(spark):
     assert phrases.collocations(spark.createDataFrame([], "doc_id bigint, text string, lang string")).count() == 0
 
