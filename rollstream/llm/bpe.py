@@ -183,7 +183,7 @@ def shared_encoder(content: bytes) -> BytePairEncoder:
     return _encoders[key]
 
 
-#: Texts encoded at once, to bound the chunks held beside the cache.
+#: Texts encoded or decoded at once, to bound what is held beside the cache.
 TEXTS_AT_ONCE = 1000
 
 
@@ -216,11 +216,13 @@ def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = rank_file_tokens(shared.value)
         for batch in batches:
-            lists = batch.column("ids")
-            flat, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
-            texts = [b"".join(map(tokens.__getitem__, flat[a:b].tolist())) for a, b in zip(ends, ends[1:])]
-            columns = [batch.column("doc_id"), lists, pa.array(texts, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"])
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                some = batch.slice(at, TEXTS_AT_ONCE)
+                lists = some.column("ids")
+                flat, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+                texts = [b"".join(map(tokens.__getitem__, flat[a:b].tolist())) for a, b in zip(ends, ends[1:])]
+                columns = [some.column("doc_id"), lists, pa.array(texts, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id bigint, ids array<int>, decoded binary")
 

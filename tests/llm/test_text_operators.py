@@ -238,6 +238,11 @@ def test_pipeline_decodes_its_ids(spark, docs, rows):
         assert found[i].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
 
 
+def test_pipeline_keeps_ids_before_decoding(spark, docs):
+    plan = corpus_pipeline.encode(spark, docs, "")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
 def test_huffman_limits_lengths():
     counts = np.array([1, 1] + [2**k for k in range(1, 40)])
     lengths = code_lengths(counts)
