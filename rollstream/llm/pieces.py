@@ -14,6 +14,8 @@ from collections import deque
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -66,10 +68,9 @@ class ChunkEncoder:
         self.most = most
         self.cache = _Cache({})
 
-    def _look_up(self, split: list[list[str]]) -> None:
+    def _look_up(self, keys: list[str]) -> list[bytes | None]:
         cache = self.cache
-        for keys in split:
-            deque(map(cache.__getitem__, keys), maxlen=0)
+        deque(map(cache.__getitem__, keys), maxlen=0)
         missing, cache.missing = cache.missing, []
         chunks = [_split(k[1:] if k[:1] == " " else " " + k) for k in missing]
         ids = {}
@@ -81,6 +82,7 @@ class ChunkEncoder:
         cache.update(
             (key, ids[c[0]] if len(c) == 1 else b"".join(map(ids.__getitem__, c))) for key, c in zip(missing, chunks)
         )
+        return list(map(cache.__getitem__, keys))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """uint32 ids of each text."""
@@ -94,24 +96,24 @@ class ChunkEncoder:
                 gc.enable()
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = []
-        for text in texts:
-            keys = text.split(" ")
-            keys[0] = " " + keys[0]
-            split.append(keys)
-        self._look_up(split)
-        out, loose = [], []
-        for i, keys in enumerate(split):
-            try:
-                out.append(b"".join(map(self.cache.__getitem__, keys)))
-            except TypeError:  # a None: blanks beside a space
-                out.append(b"")
-                loose.append(i)
-        if loose:
-            split = [[" " + c for c in _CHUNK.split(texts[i])] for i in loose]
-            self._look_up(split)
-            for i, keys in zip(loose, split):
-                out[i] = b"".join(map(self.cache.__getitem__, keys))
+        if not texts:
+            return []
+        split = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        first, chunks = split.offsets.to_numpy(), split.values.dictionary_encode()
+        # Each distinct chunk is looked up once; the first of a text has no space before it.
+        keys = chunks.dictionary.to_pylist()
+        at = chunks.indices.to_numpy().copy()
+        at[first[:-1]] = np.arange(len(keys), len(keys) + len(texts))
+        keys += [" " + text.partition(" ")[0] for text in texts]
+        ids = pa.array(self._look_up(keys), pa.binary()).take(pa.array(at))
+        data = np.frombuffer(ids.buffers()[2] or b"", dtype="<u4")
+        ends = np.frombuffer(ids.buffers()[1], dtype=np.int32)[first] // 4
+        out = [data[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist())]
+        if ids.null_count:  # blanks beside a space
+            loose = np.unique(np.searchsorted(first, np.flatnonzero(ids.is_null()), side="right") - 1)
+            for i in loose.tolist():
+                keys = [" " + c for c in _CHUNK.split(texts[i])]
+                out[i] = np.frombuffer(b"".join(self._look_up(keys)), dtype="<u4")
         if len(self.cache) > self.most:
             self.cache = _Cache(dict(self.cache))
-        return [np.frombuffer(b, dtype="<u4") for b in out]
+        return out

@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -70,23 +71,37 @@ def library_encoder(content: bytes) -> ChunkEncoder:
     return _encoders[key]
 
 
+#: Texts encoded at once: the more, the fewer chunks are looked up again.
+TEXTS_AT_ONCE = 4000
+TOKENS = "doc_id bigint, small boolean, ids binary, counts binary"
+
+
 def _tokenized(docs: DataFrame, tokenizer: bytes, end_id: int) -> DataFrame:
+    """Ids of every text, and for each part a row that only has the ``counts`` of all ids in it."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     end = np.array([end_id], dtype="<u4")
+    names = ["doc_id", "small", "ids", "counts"]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = library_encoder(shared.value)
+        total = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                some = batch.iloc[at : at + 1000]
-                ids = [np.concatenate([i, end]) for i in encoder.encode([t or "" for t in some["text"]])]
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                some = batch.slice(at, TEXTS_AT_ONCE)
+                ids = [np.concatenate([i, end]) for i in encoder.encode([t or "" for t in some.column("text").to_pylist()])]
+                counts = np.bincount(np.concatenate(ids), minlength=len(total))
+                counts[: len(total)] += total
+                total = counts
                 # Two bytes an id where they suffice.
-                small = [i.max() < 1 << 16 for i in ids]
-                data = [i.astype("<u2" if s else "<u4").tobytes() for i, s in zip(ids, small)]
-                yield pd.DataFrame({"doc_id": some["doc_id"].values, "small": small, "ids": data})
+                small = [bool(i.max() < 1 << 16) for i in ids]
+                data = pa.array([i.astype("<u2" if s else "<u4").tobytes() for i, s in zip(ids, small)], pa.binary())
+                columns = [some.column("doc_id"), pa.array(small), data, pa.nulls(len(ids), pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names)
+        last = [pa.nulls(1, pa.int64()), pa.nulls(1, pa.bool_()), pa.nulls(1, pa.binary()), pa.array([total.tobytes()], pa.binary())]
+        yield pa.RecordBatch.from_arrays(last, names)
 
     rows = docs.selectExpr("cast(doc_id as bigint) doc_id", "text")
-    return rows.mapInPandas(run, "doc_id bigint, small boolean, ids binary")
+    return rows.mapInArrow(run, TOKENS)
 
 
 def _ids(data: bytes, small: bool) -> np.ndarray:
@@ -94,16 +109,11 @@ def _ids(data: bytes, small: bool) -> np.ndarray:
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    total = np.zeros(0, dtype=np.int64)
     for batch in batches:
-        for at in range(0, len(batch), 100):
-            some = batch.iloc[at : at + 100]
-            ids = np.concatenate([_ids(d, s) for d, s in zip(some["ids"], some["small"])])
-            counts = np.bincount(ids, minlength=len(total))
-            counts[: len(total)] += total
-            total = counts
-    used = np.flatnonzero(total)
-    yield pd.DataFrame({"id": used, "n": total[used]})
+        for counts in batch["counts"]:
+            n = np.frombuffer(counts, dtype=np.int64)
+            used = np.flatnonzero(n)
+            yield pd.DataFrame({"id": used, "n": n[used]})
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: bytes, end_id: int = END_ID) -> None:
@@ -117,9 +127,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: bytes, end_id: int
     spark = docs.sparkSession
     kept = f"{scratch_dir(spark, 'token-ids')}/table"
     _tokenized(docs, tokenizer, end_id).write.option("compression", "zstd").parquet(kept)
-    tokens = spark.read.parquet(kept)
+    stored = spark.read.schema(TOKENS).parquet(kept)
+    tokens = stored.filter("counts is null").select("doc_id", "small", "ids")
     # One row per id of the vocabulary at most.
-    counts = tokens.select("small", "ids").mapInPandas(_count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    counts = stored.filter("counts is not null").select("counts").mapInPandas(_count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     table = np.zeros(int(counts["id"].max()) + 1 if len(counts) else 1, dtype=np.int64)
     table[counts["id"].astype(int)] = counts["n"]
     lengths = code_lengths(table)

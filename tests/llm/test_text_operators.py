@@ -232,6 +232,16 @@ def test_encoding_equals_the_libraries(spark, docs, none, rows, tmp_path):
     assert token_files.read_token_files(spark, f"{path}-none").count() == 0
 
 
+def test_ids_are_counted_as_they_are_encoded(docs):
+    with open(tokenizer_file("byte_bpe_50k.json"), "rb") as f:
+        stored = token_files._tokenized(docs, f.read(), 0).toPandas()
+    texts = stored[stored["counts"].isna()]
+    ids = np.concatenate([token_files._ids(d, s) for d, s in zip(texts["ids"], texts["small"])])
+    counts = [np.frombuffer(c, np.int64) for c in stored["counts"].dropna()]
+    total = sum(np.pad(c, (0, 60_000 - len(c))) for c in counts)
+    assert total.tolist() == np.bincount(ids, minlength=60_000).tolist()
+
+
 def test_pipeline_decodes_its_ids(spark, docs, rows):
     found = by_id(corpus_pipeline.encode(spark, docs, ""))
     for i, text, *_ in rows:
