@@ -118,6 +118,12 @@ def test_repeated_passages(docs, none, rows):
     assert repeats.remove_repeats(none).count() == 0
 
 
+def test_rows_of_many_texts_share_a_frame():
+    rows = {name: np.arange(2) for name in ("at", "first", "last", "core", "span")}
+    (frame,) = repeats._frames(((i, 10 * i), rows, np.array([1, 2])) for i in range(3))
+    assert frame[["id", "text_key", "at", "weight"]].values.tolist() == [[i, 10 * i, k, k + 1] for i in range(3) for k in range(2)]
+
+
 def test_long_lists_of_repeats_are_not_broadcast(docs, rows, monkeypatch):
     whole = by_id(repeats.remove_repeats(docs))
     monkeypatch.setattr(tables, "FEW_ROWS", len(rows))
