@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from rollstream.llm import bpe, exact_dedup, mixing, near_dedup, quality, repeats, secret_scan, sharding, tables, token_files, wordpiece
+from rollstream.llm import bpe, exact_dedup, mixing, near_dedup, pieces, quality, repeats, secret_scan, sharding, tables, token_files, wordpiece
 from rollstream.llm.huffman import Codebook, code_lengths
 from rollstream.llm.cuckoo import DigestIndex
 from rollstream.llm.tables import tokenizer_file
@@ -259,6 +259,31 @@ def test_pipeline_keeps_ids_before_decoding(spark, docs):
     assert plan.count("MapInArrow") == 1
 
 
+def test_each_document_is_coded_once(spark, docs, rows, tmp_path, monkeypatch):
+    log = str(tmp_path / "coded")
+
+    class Counting(Codebook):
+        def encode(self, ids, sizes):
+            with open(log, "a") as f:
+                f.write("x" * len(sizes))
+            return super().encode(ids, sizes)
+
+    monkeypatch.setattr(token_files, "Codebook", Counting)
+    with open(tokenizer_file("byte_bpe_50k.json"), "rb") as f:
+        token_files.write_token_files(docs.repartition(3), str(tmp_path / "corpus"), f.read())
+    assert os.path.getsize(log) == len(rows)
+
+
+def test_chunks_are_split_like_whole_texts():
+    rng = random.Random(8)
+    texts = ["".join(rng.choices(" '.,#sté1½\n\t\xa0", [9, 3, 1, 1, 1, 3, 3, 3, 1, 1, 1, 1, 1], k=rng.randint(0, 30))) for _ in range(3000)]
+    encoder = pieces.ChunkEncoder(lambda new: [f"{p}|".encode("utf-32-le") for p in new], most=50)
+    for at in range(0, len(texts), 100):
+        some = texts[at : at + 100]
+        found = [ids.tobytes().decode("utf-32-le") for ids in encoder.encode(some)]
+        assert found == ["".join(f"{p}|" for p in pieces.split_pieces(t)) for t in some]
+
+
 def test_huffman_limits_lengths():
     counts = np.array([1, 1] + [2**k for k in range(1, 40)])
     lengths = code_lengths(counts)
