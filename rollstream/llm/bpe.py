@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollstream.llm.pieces import ChunkEncoder
-from rollstream.llm.tables import documents, tokenizer_file
+from rollstream.llm.tables import documents, tidied, tokenizer_file
 from rollstream.llm.wordpiece import rank_file_tokens
 
 NO_RANK = np.int32(2**31 - 1)
@@ -184,7 +184,7 @@ def shared_encoder(content: bytes) -> BytePairEncoder:
 
 
 #: Texts encoded or decoded at once, to bound what is held beside the cache.
-TEXTS_AT_ONCE = 1000
+TEXTS_AT_ONCE = 250
 
 
 def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
@@ -198,7 +198,7 @@ def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(shared.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            for at in tidied(range(0, batch.num_rows, TEXTS_AT_ONCE)):
                 some = batch.slice(at, TEXTS_AT_ONCE)
                 ids = encoder.encode([t or "" for t in some.column("text").to_pylist()])
                 offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
@@ -216,7 +216,7 @@ def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = rank_file_tokens(shared.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            for at in tidied(range(0, batch.num_rows, TEXTS_AT_ONCE)):
                 some = batch.slice(at, TEXTS_AT_ONCE)
                 lists = some.column("ids")
                 flat, ends = lists.values.to_numpy(), lists.offsets.to_numpy()

@@ -259,6 +259,18 @@ def test_pipeline_keeps_ids_before_decoding(spark, docs):
     assert plan.count("MapInArrow") == 1
 
 
+def test_pipeline_passes_few_texts_at_once(spark, docs):
+    names = list(corpus_pipeline.SHORT_BATCHES)
+    before = {name: spark.conf.get(name) for name in names}
+    try:
+        corpus_pipeline.encode(spark, docs, "")
+        sizes = spark.range(0, 3000, 1, 1).mapInPandas(lambda parts: (p.assign(id=len(p)) for p in parts), "id bigint")
+        assert max(r.id for r in sizes.collect()) <= 500
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_each_document_is_coded_once(spark, docs, rows, tmp_path, monkeypatch):
     log = str(tmp_path / "coded")
 
